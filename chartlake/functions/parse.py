@@ -54,7 +54,7 @@ def parse_date_strict(col: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     and text with spaces give null.
     """
     c = as_col(col)
-    parsed = F.try_to_date(c, F.lit(fmt))
+    parsed = F.try_to_date(c, fmt)
     if fmt == "yyyy-MM-dd":
         return F.when(c.rlike(ISO_DAY_PATTERN), parsed)
     return parsed

@@ -105,7 +105,7 @@ def parse_records(files: DataFrame, content_col: str = "content", keep: Sequence
     """
     recs = files.select(*keep, split_records(F.col(content_col)).alias("_recs"))
     body = F.filter(F.col("_recs"), lambda r, i: i > 0)
-    header = F.transform(F.col("_recs")[0], lambda h: F.lower(h))
+    header = F.transform(F.get(F.col("_recs"), 0), lambda h: F.lower(h))
     return recs.select(*keep, header.alias("header"), F.posexplode(body).alias("_pos", "fields")).select(
         *keep, "header", (F.col("_pos") + 1).alias("record_no"), "fields"
     )
