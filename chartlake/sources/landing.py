@@ -31,8 +31,9 @@ ACCEPTED_GLOB = "*.[cC][sS][vV]"
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,\\r\\n]*+'
 # One record: fields separated by commas, ended by LF, CRLF or the end of text.
 _RECORD = "((?:" + _FIELD + ")(?:,(?:" + _FIELD + "))*+)(?:\\r?\\n|$)"
-# Fields of one record (line breaks may sit inside quotes).
-_FIELD_IN_RECORD = '(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# Fields of one record, each matched with the comma before it (the record is
+# given a leading comma), so no match is empty and no field is skipped.
+_FIELD_IN_RECORD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def file_name_of(path: Column) -> Column:
@@ -87,7 +88,7 @@ def split_records(content: Column) -> Column:
     return F.transform(
         records,
         lambda r: F.transform(
-            F.regexp_extract_all(r, F.lit(_FIELD_IN_RECORD), 1),
+            F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(_FIELD_IN_RECORD), 1),
             lambda f: F.when(
                 f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
                 F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
