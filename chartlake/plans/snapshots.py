@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,18 @@ def landing_months(raw: DataFrame) -> list:
 
 
 def monthly_batches(raw: DataFrame) -> list[DataFrame]:
-    """The chart rows cut into batches by landing month."""
-    month = F.trunc("landed_at", "month")
-    return [raw.where(month == F.lit(m)) for m in landing_months(raw)]
+    """The chart rows cut into batches by landing month.
+
+    Each batch is a half-open ``landed_at`` range, a predicate the Parquet
+    scan can use to skip row groups of other months.
+    """
+    batches = []
+    for m in landing_months(raw):
+        nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        start = F.lit(f"{m.year:04d}-{m.month:02d}-01 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{nxt.year:04d}-{nxt.month:02d}-01 00:00:00").cast("timestamp_ntz")
+        batches.append(raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)))
+    return batches
 
 
 def chart_snapshot_upsert_from(spark: SparkSession, tables_dir: str) -> DataFrame:

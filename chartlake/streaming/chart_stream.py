@@ -9,14 +9,14 @@ continue exactly where the last run stopped.
 Aggregating jobs keep their running result in Spark's state store and
 rewrite a small Parquet target from the complete result after every batch;
 rewriting is idempotent, so a batch replayed after a failure leaves the same
-target. Row-emitting jobs use the exactly-once Parquet file sink.
+target. Row-emitting jobs use the exactly-once Parquet file sink; the late
+sightings job keeps its own per-key state table, versioned by batch id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chartlake.functions.sums import SUM_SCALE, scaled
 from chartlake.plans.chart import prepare_sales
@@ -127,68 +127,57 @@ def stream_distinct_rows(stream: DataFrame, target: str, checkpoint: str, delay:
 
 
 LATE_SCHEMA = "img string, source_file string, landed_at timestamp_ntz, last_update date, newer_update date"
-_LATE_STATE = "last_landed timestamp_ntz, before_last date, at_last date"
+# Per img: latest landing seen, newest refresh landed strictly before it, newest refresh landed at it.
+LATE_STATE_SCHEMA = "img string, last_landed timestamp_ntz, before_last date, at_last date"
 
 
-def late_flagger():
-    """The per-img state function of ``stream_late_sightings``.
+def flag_late_batch(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of late-sighting detection: (late rows, next state).
 
-    Built as a closure so that it travels to Python workers by value and
-    needs nothing but pandas there.
-
-    State (constant size per img): the latest landing time seen, the newest
-    refresh among rows landed strictly before it, and the newest refresh
-    among rows landed at it.
+    The batch is first reduced to one row per (img, landing time) with its
+    newest refresh (a partial aggregate, so a hot img costs one row per
+    landing, not per sighting). A window over those rows gives, for each
+    landing, the newest refresh landed strictly earlier in the batch; the
+    state adds what earlier batches saw. Rows arrive in landing order, so a
+    landing equal to the state's last one only sees what landed before it.
     """
-    import pandas as pd
-
-    def later(a, b):
-        if a is None or pd.isna(a):
-            return b
-        if b is None or pd.isna(b):
-            return a
-        return max(a, b)
-
-    def present(v):
-        return v is not None and not pd.isna(v)
-
-    def flag(key, batches, state):
-        if state.exists:
-            last_landed, before_last, at_last = state.get
-        else:
-            last_landed, before_last, at_last = None, None, None
-        rows = []
-        for pdf in batches:
-            rows.extend(
-                zip(pdf["landed_at"].tolist(), pdf["last_update"].tolist(), pdf["source_file"].tolist())
-            )
-        rows.sort(key=lambda r: r[0])
-        out = []
-        i = 0
-        while i < len(rows):
-            landed = rows[i][0]
-            j = i
-            while j < len(rows) and rows[j][0] == landed:
-                j += 1
-            if last_landed is None or landed > last_landed:
-                earlier = later(before_last, at_last)
-                before_last, at_last, last_landed = earlier, None, landed
-            else:
-                earlier = before_last
-            for when, update, source in rows[i:j]:
-                if present(earlier) and (not present(update) or update < earlier):
-                    out.append((key[0], source, when, update if present(update) else None, earlier))
-            for _, update, _ in rows[i:j]:
-                if present(update):
-                    at_last = later(at_last, update)
-            i = j
-        if last_landed is not None and hasattr(last_landed, "to_pydatetime"):
-            last_landed = last_landed.to_pydatetime()
-        state.update((last_landed, before_last, at_last))
-        if out:
-            yield pd.DataFrame(out, columns=["img", "source_file", "landed_at", "last_update", "newer_update"])
-
-    return flag
+    hist = batch.groupBy("img", "landed_at").agg(F.max("last_update").alias("m"))
+    w = Window.partitionBy("img").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("in_batch", F.max("m").over(w))
+    st = state.select("img", "last_landed", "before_last", "at_last")
+    joined = hist.join(st, "img", "left")
+    from_state = (
+        F.when(F.col("last_landed").isNull(), F.lit(None).cast("date"))
+        .when(F.col("landed_at") > F.col("last_landed"), F.greatest("before_last", "at_last"))
+        .otherwise(F.col("before_last"))
+    )
+    joined = joined.withColumn("earlier", F.greatest(from_state, F.col("in_batch")))
+    marks = joined.select("img", "landed_at", "earlier").where(F.col("earlier").isNotNull())
+    late = (
+        batch.join(marks, ["img", "landed_at"])
+        .where(F.col("last_update").isNull() | (F.col("last_update") < F.col("earlier")))
+        .select("img", "source_file", "landed_at", "last_update", F.col("earlier").alias("newer_update"))
+    )
+    newest = joined.groupBy("img").agg(
+        F.max(F.struct("landed_at", "earlier", "m")).alias("top"),
+        F.first("last_landed", ignorenulls=True).alias("last_landed"),
+        F.first("before_last", ignorenulls=True).alias("before_last"),
+        F.first("at_last", ignorenulls=True).alias("at_last"),
+    )
+    top_l, top_e, top_m = F.col("top.landed_at"), F.col("top.earlier"), F.col("top.m")
+    moved = F.col("last_landed").isNull() | (top_l > F.col("last_landed"))
+    same = top_l == F.col("last_landed")
+    updated = newest.select(
+        "img",
+        F.when(moved, top_l).otherwise(F.col("last_landed")).alias("last_landed"),
+        F.when(moved, top_e).otherwise(F.col("before_last")).alias("before_last"),
+        F.when(moved, top_m)
+        .when(same, F.greatest("at_last", top_m))
+        .otherwise(F.col("at_last"))
+        .alias("at_last"),
+    )
+    untouched = state.join(updated.select("img"), "img", "left_anti")
+    return late, untouched.unionByName(updated)
 
 
 def stream_late_sightings(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -196,23 +185,36 @@ def stream_late_sightings(stream: DataFrame, target: str, checkpoint: str) -> Da
 
     A row is late when a row of its img with strictly earlier ``landed_at``
     has a non-null ``last_update`` greater than the row's (or the row has
-    none). Per-img state of constant size; late rows go to an exactly-once
-    Parquet sink as ``img, source_file, landed_at, last_update, newer_update``.
+    none). Each micro-batch joins a per-img state table of constant width
+    (see ``flag_late_batch``). Batch ``n`` reads state version ``n - 1`` and
+    writes version ``n`` and its late rows under its own batch folder, so a
+    batch replayed after a failure rewrites the same files. The result is
+    ``img, source_file, landed_at, last_update, newer_update`` under
+    ``target/late``.
     """
+    spark = stream.sparkSession
     rows = stream.select("img", "source_file", "landed_at", "last_update")
-    flagged = rows.groupBy("img").applyInPandasWithState(
-        late_flagger(), LATE_SCHEMA, _LATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+
+    def state_path(batch_id: int) -> str:
+        return f"{target}/state/batch={batch_id:09d}"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            state = spark.createDataFrame([], LATE_STATE_SCHEMA)
+        else:
+            state = spark.read.schema(LATE_STATE_SCHEMA).parquet(state_path(batch_id - 1))
+        late, nxt = flag_late_batch(batch, state)
+        late.write.mode("overwrite").parquet(f"{target}/late/batch={batch_id:09d}")
+        nxt.write.mode("overwrite").parquet(state_path(batch_id))
+
     query = (
-        flagged.writeStream.format("parquet")
-        .option("path", target)
+        rows.writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return stream.sparkSession.read.schema(LATE_SCHEMA).parquet(target)
+    return spark.read.schema(LATE_SCHEMA + ", batch long").parquet(f"{target}/late").drop("batch")
 
 
 # What the streaming jobs must end with, stated over the whole chart table.
