@@ -12,6 +12,7 @@ from chartlake.operators.ranking import count_by, preview
 from chartlake.plans.analyses import PREPARED_SQL, chart_rows, prepared_rows
 from chartlake.plans.chart import clean_sales
 from chartlake.schema import REGION_COLUMNS, REQUIRED
+from chartlake.streaming.chart_stream import LATE_STATE_SCHEMA, flag_late_batch
 
 
 def _exact(expr: str) -> str:
@@ -304,3 +305,20 @@ def sample_rows(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
 
 def sampled_chart_rows_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_rows(chart_rows(spark, tables_dir))
+
+
+def late_sightings(raw: DataFrame) -> DataFrame:
+    """Rows landing after an earlier landing of the same release reported a
+    newer refresh: ``img, source_file, landed_at, last_update, newer_update``.
+
+    The batch counterpart of the streaming job: the table is reduced to one
+    row per (img, landing time) before the window, so a release with many
+    sightings costs one row per landing.
+    """
+    empty = raw.sparkSession.createDataFrame([], LATE_STATE_SCHEMA)
+    rows = raw.select("img", "source_file", "landed_at", "last_update")
+    return flag_late_batch(rows, empty)[0]
+
+
+def late_sightings_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_sightings(chart_rows(spark, tables_dir))

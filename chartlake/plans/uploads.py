@@ -261,3 +261,26 @@ def field_types(records: DataFrame, fields: Sequence[str] = CHART_FIELDS) -> Dat
         ]
     )
     return wide.select(F.inline(rows))
+
+
+def header_variants(files: DataFrame) -> DataFrame:
+    """Per distinct header spelling (first line as written, byte-order mark
+    removed): files using it, accepted files among them and their records."""
+    screened = screen_uploads(files)
+    recs = split_records(F.col("content"))
+    text = F.regexp_replace(F.col("content"), "^\\uFEFF", "")
+    line = F.regexp_replace(F.regexp_extract(text, "^([^\\n]*)", 1), "\\r$", "")
+    per_file = screened.select(
+        line.alias("header"),
+        "accepted",
+        F.greatest(F.size(recs) - 1, F.lit(0)).cast("long").alias("records"),
+    )
+    return per_file.groupBy("header").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("accepted").alias("accepted_files"),
+        F.sum("records").cast("long").alias("records"),
+    )
+
+
+def upload_header_variants_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return header_variants(upload_files(spark, tables_dir))
