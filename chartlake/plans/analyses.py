@@ -61,6 +61,18 @@ def prepare_chart_rows_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared_rows(spark, tables_dir)
 
 
+def title_sales(prepared: DataFrame) -> DataFrame:
+    """``title, total_sales`` of every prepared row (a plain projection)."""
+    return prepared.select("title", "total_sales")
+
+
+TITLE_SALES_SQL = f"SELECT title, total_sales FROM ({PREPARED_SQL})"
+
+
+def title_sales_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_sales(prepared_rows(spark, tables_dir))
+
+
 # --- the nine report analyses -------------------------------------------------
 
 
