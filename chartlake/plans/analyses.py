@@ -326,6 +326,17 @@ def title_totals_across_consoles(prepared: DataFrame) -> DataFrame:
     )
 
 
+# Unicode white space at a title's edges, in DuckDB's regular-expression syntax.
+_TITLE_EDGE_SQL = "'^[\\s\\pZ\\x{0B}\\x{85}]+|[\\s\\pZ\\x{0B}\\x{85}]+$'"
+
+TITLE_TOTALS_ACROSS_CONSOLES_SQL = f"""
+SELECT lower(regexp_replace(title, {_TITLE_EDGE_SQL}, '', 'g')) AS title_key,
+       {_exact('total_sales')} AS total_sales,
+       COUNT(DISTINCT {_CONSOLE_KEY_SQL}) AS consoles, COUNT(*) AS rows
+FROM ({PREPARED_SQL}) WHERE title IS NOT NULL GROUP BY 1
+"""
+
+
 def title_totals_across_consoles_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_totals_across_consoles(prepared_rows(spark, tables_dir))
 

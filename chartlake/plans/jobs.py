@@ -162,8 +162,12 @@ def report_summary(report: SalesReport) -> DataFrame:
 
 
 def sales_report_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report over the chart table, summarized as one long table."""
-    return report_summary(sales_report(A.chart_rows(spark, tables_dir)))
+    """The report over the chart table, summarized as one long table.
+
+    The summary is one lazy plan returned to the caller, so nothing is
+    persisted for it (a cache would outlive the call).
+    """
+    return report_summary(sales_report(A.chart_rows(spark, tables_dir), persist=False))
 
 
 # --- export -----------------------------------------------------------------
@@ -216,16 +220,17 @@ def clean_then_report(
     table: str,
     source: str = "raw",
     database_location: str | None = None,
+    persist: bool = True,
 ) -> SalesReport:
     """Clean the landed files into the year table, then report on the raw
     records (``source='raw'``: spelling variants stay apart) or on the cleaned
     table (``source='clean'``)."""
+    if source not in ("raw", "clean"):
+        raise ValueError("source must be 'raw' or 'clean'")
     clean_to_year_table(spark, landing_folder, table, database_location)
     if source == "raw":
-        return sales_report(read_landing(spark, landing_folder))
-    if source == "clean":
-        return sales_report(read_table(spark, table))
-    raise ValueError("source must be 'raw' or 'clean'")
+        return sales_report(read_landing(spark, landing_folder), persist)
+    return sales_report(read_table(spark, table), persist)
 
 
 # --- runners over a folder of tables ----------------------------------------
