@@ -51,15 +51,13 @@ def connected_components(
         jumped = best.join(hop, best["label"] == hop["h_node"]).select(
             best["node"], hop["h_label"].alias("label")
         )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        old = labels.select(F.col("node").alias("o_node"), F.col("label").alias("o_label"))
+        flagged = jumped.join(old, jumped["node"] == old["o_node"]).select(
+            "node", "label", (F.col("label") != F.col("o_label")).alias("changed")
         )
-        labels = jumped
+        flagged = cut_lineage(flagged)
+        changed = flagged.where(F.col("changed")).limit(1).count()
+        labels = flagged.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

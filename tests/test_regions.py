@@ -10,7 +10,7 @@ VALUES = [None, 0.0, 1.0, 2.0, 3.0]
 LABELS = ["NA", "JP", "PAL", "Other"]
 
 
-def reference(values, larger):
+def expected_label(values, larger):
     """The first of NA, JP, PAL at least (at most) every other value; else
     Other. A comparison with null is not satisfied."""
     for i in range(3):
@@ -34,8 +34,8 @@ def test_all_625_combinations(spark):
     assert len(rows) == 625
     for r in rows:
         vals = [r.na_sales, r.jp_sales, r.pal_sales, r.other_sales]
-        assert r.mx == reference(vals, True), vals
-        assert r.mn == reference(vals, False), vals
+        assert r.mx == expected_label(vals, True), vals
+        assert r.mn == expected_label(vals, False), vals
 
 
 def test_nan_is_largest_and_equal_to_itself(spark):
