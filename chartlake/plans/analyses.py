@@ -231,6 +231,10 @@ def weakest_region_of(raw: DataFrame) -> DataFrame:
     return raw.select("img", weakest_region().alias("min_region"))
 
 
+STRONGEST_REGION_SQL = f"SELECT img, {_MAX_REGION_SQL} AS max_region FROM chart_rows"
+WEAKEST_REGION_SQL = f"SELECT img, {_MIN_REGION_SQL} AS min_region FROM chart_rows"
+
+
 def strongest_region_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strongest_region_of(chart_rows(spark, tables_dir))
 

@@ -11,7 +11,7 @@ from chartlake.operators.cleaning import drop_incomplete, duplicate_rows, fill_m
 from chartlake.operators.ranking import count_by, preview
 from chartlake.plans.analyses import PREPARED_SQL, chart_rows, prepared_rows
 from chartlake.plans.chart import clean_sales
-from chartlake.schema import REGION_COLUMNS, REQUIRED
+from chartlake.schema import CHART_ROWS_SCHEMA, REGION_COLUMNS, REQUIRED
 from chartlake.streaming.chart_stream import LATE_STATE_SCHEMA, flag_late_batch
 
 
@@ -144,6 +144,20 @@ FROM ({PREPARED_SQL})
 """
 
 
+def _null_counts_sql() -> str:
+    parts = []
+    for f in CHART_ROWS_SCHEMA.fields:
+        nans = f"COUNT(*) FILTER (WHERE isnan({f.name}))" if f.dataType.simpleString() == "double" else "0"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, COUNT(*) FILTER (WHERE {f.name} IS NULL) AS nulls, "
+            f"CAST({nans} AS BIGINT) AS nans FROM chart_rows"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COUNTS_SQL = _null_counts_sql()
+
+
 def null_counts_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null and NaN cells per column of the chart table."""
     return null_counts(chart_rows(spark, tables_dir))
