@@ -74,8 +74,8 @@ def describe_schema(df: DataFrame) -> DataFrame:
 
 @dataclass
 class SalesReport:
-    """The report's parts. All are lazy DataFrames over ``prepared``, which is
-    persisted once for them; call ``release()`` when done."""
+    """The report's parts, all lazy DataFrames over ``prepared``. When the
+    report persisted ``prepared``, call ``release()`` when done."""
 
     prepared: DataFrame
     parts: dict[str, DataFrame] = field(default_factory=dict)
@@ -84,12 +84,15 @@ class SalesReport:
         self.prepared.unpersist()
 
 
-def sales_report(raw: DataFrame, persist: bool = True) -> SalesReport:
+def sales_report(raw: DataFrame, persist: bool = False) -> SalesReport:
     """Schema and preview of the raw rows, the nine analyses and the null mask
     of the prepared rows.
 
-    The prepared rows feed eleven results; persisting them once means the
-    input is scanned once, not once per result.
+    Over a Parquet table each result re-reads only the two or three columns
+    it needs, which is cheaper than caching every column of a large table, so
+    nothing is persisted by default. Over parsed CSV text (``persist=True``)
+    the prepared rows are kept once, so the text is parsed once, not once per
+    result.
     """
     prepared = prepare_sales(raw)
     if persist:
@@ -162,12 +165,8 @@ def report_summary(report: SalesReport) -> DataFrame:
 
 
 def sales_report_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report over the chart table, summarized as one long table.
-
-    The summary is one lazy plan returned to the caller, so nothing is
-    persisted for it (a cache would outlive the call).
-    """
-    return report_summary(sales_report(A.chart_rows(spark, tables_dir), persist=False))
+    """The report over the chart table, summarized as one long table."""
+    return report_summary(sales_report(A.chart_rows(spark, tables_dir)))
 
 
 # --- export -----------------------------------------------------------------
@@ -208,7 +207,7 @@ def report_and_export(spark: SparkSession, landing_folder: str, export_path: str
     report over the prepared rows and export those rows as CSV (default
     writer). A missing folder raises ``FileNotFoundError`` before any write."""
     records = read_landing(spark, landing_folder)
-    report = sales_report(records)
+    report = sales_report(records, persist=True)
     write_csv(report.prepared, export_path)
     exported = read_csv(spark, export_path)
     return ExportRun(report, export_path, exported)
@@ -220,7 +219,7 @@ def clean_then_report(
     table: str,
     source: str = "raw",
     database_location: str | None = None,
-    persist: bool = True,
+    persist: bool = False,
 ) -> SalesReport:
     """Clean the landed files into the year table, then report on the raw
     records (``source='raw'``: spelling variants stay apart) or on the cleaned
@@ -230,7 +229,7 @@ def clean_then_report(
     clean_to_year_table(spark, landing_folder, table, database_location)
     if source == "raw":
         return sales_report(read_landing(spark, landing_folder), persist)
-    return sales_report(read_table(spark, table), persist)
+    return sales_report(read_table(spark, table))
 
 
 # --- runners over a folder of tables ----------------------------------------
