@@ -57,3 +57,17 @@ def test_dotted_names_and_nan_in_profiles(spark):
     counts = {r.column_name: (r.nulls, r.nans) for r in null_counts(df).collect()}
     assert counts == {"a.b": (0, 1), "c": (1, 0)}
 
+
+
+def test_quarantine_and_clean_rows_add_up(spark, sf0001, scratch_dir):
+    from chartlake.plans import analyses
+
+    raw = analyses.chart_rows(spark, sf0001)
+    quarantine = jobs.clean_with_quarantine(
+        raw, "chartlake_q.clean_vg_sales", "chartlake_q.quarantine_vg_sales", f"{scratch_dir}/db"
+    )
+    cleaned = spark.table("chartlake_q.clean_vg_sales")
+    assert cleaned.count() + quarantine.count() == raw.count()
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"title", "total_sales", "release_date", "console", "genre"}
+    assert quarantine.columns[-1] == "reason" and len(quarantine.columns) == 17
