@@ -463,7 +463,7 @@ def critic_score_bands(raw: DataFrame) -> DataFrame:
     mean worldwide sales. Missing sales are not treated as 0."""
     scored = raw.where(F.col("critic_score").isNotNull() & ~F.isnan("critic_score"))
     has_sales = F.col("total_sales").isNotNull() & ~F.isnan("total_sales")
-    return scored.groupBy(F.floor("critic_score").cast("int").alias("band")).agg(
+    return scored.groupBy(F.floor("critic_score").try_cast("int").alias("band")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(has_sales).alias("rows_with_sales"),
         (exact_sum(F.when(has_sales, F.col("total_sales"))) / F.count_if(has_sales)).alias(
