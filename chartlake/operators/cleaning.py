@@ -115,13 +115,29 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _row_hash(df: DataFrame) -> Column:
+    parts = []
+    for name in df.columns:
+        c = as_col(name)
+        if _is_floating(df, name):
+            # -0.0 groups with 0.0, so it must hash with it too
+            c = F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows occurring two or more times, with their number of copies.
 
     All columns form the key; null matches null and NaN matches NaN (Spark
-    normalizes floating keys). Partial counting before the shuffle keeps a
-    heavily repeated row from loading one task.
+    normalizes floating keys). Two phases, so the whole table is never
+    shuffled row by row: first a 64-bit hash per row is counted (8 bytes per
+    row cross the network, with partial counts per task); then only rows
+    whose hash repeats are grouped exactly on all columns. A hash collision
+    only adds a candidate, which the exact grouping drops again.
     """
-    return df.groupBy(*[as_col(c) for c in df.columns]).agg(
-        F.count(F.lit(1)).alias(count_col)
-    ).where(F.col(count_col) >= 2)
+    hashed = df.withColumn("_h", _row_hash(df))
+    repeated = hashed.groupBy("_h").count().where(F.col("count") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    grouped = candidates.groupBy(*[as_col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(count_col))
+    return grouped.where(F.col(count_col) >= 2)
