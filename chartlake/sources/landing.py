@@ -76,6 +76,30 @@ def read_landing_files(spark: SparkSession, folder: str, glob: str = ACCEPTED_GL
     return df.select(_decoded_file_name().alias("source_file"), F.col("value").alias("content"))
 
 
+def record_texts(content: Column) -> Column:
+    """array<string>: the raw text of each CSV record of a file, in order.
+
+    A leading byte-order mark is dropped and blank lines are skipped; quoted
+    fields keep their quotes here.
+    """
+    text = F.regexp_replace(content, "^\\uFEFF", "")
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != F.lit(""))
+
+
+def record_fields(record: Column) -> Column:
+    """array<string>: the raw fields of one record, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_IN_RECORD), 1)
+
+
+def unquote(field_text: Column) -> Column:
+    """A field's value: surrounding quotes removed, doubled quotes made one."""
+    f = field_text
+    return F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+        F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
+    ).otherwise(f)
+
+
 def split_records(content: Column) -> Column:
     """array<array<string>>: the CSV records of a file's text, fields unquoted.
 
@@ -83,32 +107,26 @@ def split_records(content: Column) -> Column:
     fields lose their quotes and doubled quotes become one; all other text is
     kept exactly, edge spaces included.
     """
-    text = F.regexp_replace(content, "^\\uFEFF", "")
-    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != F.lit(""))
-    return F.transform(
-        records,
-        lambda r: F.transform(
-            F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(_FIELD_IN_RECORD), 1),
-            lambda f: F.when(
-                f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
-            ).otherwise(f),
-        ),
-    )
+    return F.transform(record_texts(content), lambda r: F.transform(record_fields(r), unquote))
 
 
 def parse_records(files: DataFrame, content_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
     """One row per record (header excluded) of each file's CSV text.
 
     Returns ``keep`` columns plus ``header`` (the file's header names,
-    lower-cased), ``record_no`` (1-based, in file order) and ``fields``
-    (the record's raw field texts). Empty and header-only files give no rows.
+    unquoted and lower-cased), ``record_no`` (1-based, in file order) and
+    ``fields`` (the record's raw field texts, quotes still on; ``field``
+    unquotes the ones it binds). Records are exploded first and split into
+    fields as ordinary row expressions, so the per-record work runs in
+    generated code rather than inside an interpreted array lambda. Empty and
+    header-only files give no rows.
     """
-    recs = files.select(*keep, split_records(F.col(content_col)).alias("_recs"))
+    recs = files.select(*keep, record_texts(F.col(content_col)).alias("_recs"))
+    header = F.transform(record_fields(F.get(F.col("_recs"), 0)), lambda h: F.lower(unquote(h)))
     body = F.filter(F.col("_recs"), lambda r, i: i > 0)
-    header = F.transform(F.get(F.col("_recs"), 0), lambda h: F.lower(h))
-    return recs.select(*keep, header.alias("header"), F.posexplode(body).alias("_pos", "fields")).select(
-        *keep, "header", (F.col("_pos") + 1).alias("record_no"), "fields"
+    exploded = recs.select(*keep, header.alias("header"), F.posexplode(body).alias("_pos", "_rec"))
+    return exploded.select(
+        *keep, "header", (F.col("_pos") + 1).alias("record_no"), record_fields(F.col("_rec")).alias("fields")
     )
 
 
@@ -116,7 +134,7 @@ def field(name: str) -> Column:
     """The record's text for header name ``name``: null when the file lacks the
     column or the field is empty."""
     idx = (F.array_position(F.col("header"), F.lit(name.lower())) - 1).cast("int")
-    return F.nullif(F.get(F.col("fields"), idx), F.lit(""))
+    return F.nullif(unquote(F.get(F.col("fields"), idx)), F.lit(""))
 
 
 def bind_fields(records: DataFrame, names: Sequence[str] = CHART_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
