@@ -3,7 +3,8 @@
 The model is a chain of shrunken group means: a genre's mean is pulled
 towards the overall mean, a publisher's towards its row's genre estimate,
 a developer's towards its row's publisher estimate, each by
-``prior_weight`` pseudo-rows. Fitting is one grouped sum and count per
+``prior_weight`` pseudo-rows (2 did best on a validation split of the chart
+rows, kept apart from the held-out rows that ``holdout_error`` scores). Fitting is one grouped sum and count per
 level; scoring is a left join per level onto the rows (adaptive execution
 broadcasts the level tables while they are small and shuffles when they
 are not). Everything stays in the JVM.
@@ -38,7 +39,7 @@ class ScoreModel:
     prior_weight: float
 
 
-def fit_scores(rows: DataFrame, prior_weight: float = 5.0) -> ScoreModel:
+def fit_scores(rows: DataFrame, prior_weight: float = 2.0) -> ScoreModel:
     """Fit on the rows whose critic_score is a number."""
     train = _keys(rows.where(_score_known(rows)))
     overall = train.agg(F.avg("critic_score")).scalar()
@@ -68,7 +69,7 @@ def apply_scores(model: ScoreModel, rows: DataFrame, out_col: str = "critic_scor
     return df.withColumn(out_col, estimate).drop(*helper)
 
 
-def estimate_missing_scores(rows: DataFrame, prior_weight: float = 5.0) -> DataFrame:
+def estimate_missing_scores(rows: DataFrame, prior_weight: float = 2.0) -> DataFrame:
     """Rows without a critic score, with the model's estimate."""
     model = fit_scores(rows, prior_weight)
     missing = rows.where(~_score_known(rows))
@@ -76,7 +77,7 @@ def estimate_missing_scores(rows: DataFrame, prior_weight: float = 5.0) -> DataF
     return scored.select("img", "title", "console", "genre", "publisher", "developer", "critic_score_estimate")
 
 
-def holdout_error(rows: DataFrame, test_share: float = 0.2, prior_weight: float = 5.0) -> DataFrame:
+def holdout_error(rows: DataFrame, test_share: float = 0.2, prior_weight: float = 2.0) -> DataFrame:
     """Mean absolute error on held-out scored rows, for the model and for the
     overall mean: ``model_mae, baseline_mae, rows``. Rows are split by a
     hash of img, so all sightings of a release fall on one side."""
