@@ -1,8 +1,8 @@
 """Readers and writers: Parquet tables, CSV files and the upload landing folder."""
 
 from chartlake.sources.csv_files import (
+    discover_schema,
     guard_missing,
-    infer_csv_schema,
     read_csv,
     read_csv_lossless,
     write_csv,
@@ -23,8 +23,8 @@ __all__ = [
     "ACCEPTED_GLOB",
     "bind_fields",
     "ensure_database",
+    "discover_schema",
     "guard_missing",
-    "infer_csv_schema",
     "load_table",
     "parse_records",
     "read_csv",

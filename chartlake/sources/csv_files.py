@@ -62,7 +62,7 @@ def read_csv(
     return guard_missing(lambda: reader.csv(path), shown)
 
 
-def infer_csv_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def discover_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Spark's inferred CSV schema as rows ``position, column_name, data_type``."""
     schema = read_csv(spark, path, multiline=multiline).schema
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]

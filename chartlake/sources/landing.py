@@ -145,18 +145,28 @@ def bind_fields(records: DataFrame, names: Sequence[str] = CHART_FIELDS, keep: S
     return records.select(*[field(n).alias(n) for n in names], *keep)
 
 
-def read_landing(spark: SparkSession, folder: str, with_record_no: bool = False) -> DataFrame:
-    """Every record of the accepted chart files in ``folder``, as text.
-
-    Columns: the 14 chart fields (text exactly as in the file, empty as null)
-    and ``source_file``; repeated records stay. A missing folder raises
-    ``FileNotFoundError``.
+def read_landing(
+    spark: SparkSession,
+    folder: str,
+    with_record_no: bool = False,
+    fields: Sequence[str] = CHART_FIELDS,
+) -> DataFrame:
+    """Every record of the accepted CSV files in ``folder``, as text.
+
+    Columns: ``fields`` (by default the 14 chart fields; text exactly as in
+    the file, empty as null) and ``source_file``; repeated records stay. A
+    missing folder raises ``FileNotFoundError``.
     """
     keep = ["source_file", "record_no"] if with_record_no else ["source_file"]
     records = parse_records(read_landing_files(spark, folder), keep=["source_file"])
-    return bind_fields(records, keep=keep)
+    return bind_fields(records, fields, keep=keep)
 
 
-def records_of_text(files: DataFrame, content_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
-    """Chart records bound by header from any DataFrame of file text."""
-    return bind_fields(parse_records(files, content_col, keep=keep), keep=keep)
+def records_of_text(
+    files: DataFrame,
+    content_col: str = "content",
+    keep: Sequence[str] = (),
+    fields: Sequence[str] = CHART_FIELDS,
+) -> DataFrame:
+    """Records bound by header from any DataFrame of file text."""
+    return bind_fields(parse_records(files, content_col, keep=keep), fields, keep=keep)

@@ -88,3 +88,12 @@ def test_field_types(spark):
     )
     got = [(r.column_name, r.data_type) for r in uploads.field_types(recs, ["a", "b", "c", "d", "e"]).collect()]
     assert got == [("a", "int"), ("b", "bigint"), ("c", "string"), ("d", "date"), ("e", "string")]
+
+
+def test_landing_reader_binds_any_header(spark, scratch_dir):
+    # Invented shop order files with the columns in two different orders.
+    write(scratch_dir, "jan.csv", "date,product,quantity,region\n2024-01-02,Pad,2,North\n")
+    write(scratch_dir, "feb.csv", "REGION,Quantity,Product,Date,notes\nWest,-1,Box,2024-02-03,refund\n")
+    rows = read_landing(spark, scratch_dir, fields=["date", "product", "quantity", "region"]).collect()
+    got = sorted((r.date, r.product, r.quantity, r.region, r.source_file) for r in rows)
+    assert got == [("2024-01-02", "Pad", "2", "North", "jan.csv"), ("2024-02-03", "Box", "-1", "West", "feb.csv")]

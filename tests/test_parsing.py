@@ -82,3 +82,11 @@ def test_missing_path_raises_with_or_without_schema(spark, scratch_dir):
         read_csv(spark, missing)
     with pytest.raises(FileNotFoundError):
         read_csv(spark, missing, schema="a string")
+
+
+def test_discover_schema_lists_spark_inferred_types(spark, scratch_dir):
+    from chartlake.sources.csv_files import discover_schema
+
+    write(scratch_dir, "dialect.csv", DIALECT_CSV)
+    rows = [(r.position, r.column_name, r.data_type) for r in discover_schema(spark, scratch_dir, multiline=True).collect()]
+    assert rows == [(1, "id", "int"), (2, "title", "string"), (3, "total_sales", "double")]
