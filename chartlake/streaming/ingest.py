@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ def ingest_new_files(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    fields: Sequence[str] = CHART_FIELDS,
 ) -> DataFrame:
     """Parse every file landed since the last run and append its records to
     the Parquet folder ``target``; return the whole target.
@@ -53,11 +56,11 @@ def ingest_new_files(
     so it suits a scheduled job as well as a long-running one. Progress (which
     names were taken) and the sink's commit log live under ``checkpoint`` and
     ``target``: a restart resumes where the last one stopped, no record is
-    written twice and none is lost. Records keep the 14 chart fields as text
-    plus ``source_file``.
+    written twice and none is lost. Records keep ``fields`` (by default the
+    14 chart fields) as text plus ``source_file``.
     """
     files = landed_file_stream(spark, folder, max_files_per_trigger)
-    records = records_of_text(files, keep=["source_file"]).select(*CHART_FIELDS, "source_file")
+    records = records_of_text(files, keep=["source_file"], fields=fields).select(*fields, "source_file")
     query = (
         records.writeStream.format("parquet")
         .option("path", target)
