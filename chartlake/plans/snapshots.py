@@ -8,35 +8,51 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.snapshot import merge_latest
+from chartlake.operators.snapshot import latest_per_key, merge_latest_into
 from chartlake.plans.analyses import SIGHTING_ORDER, chart_rows
 from chartlake.session import scratch_path
-
-
-def upsert_batch(spark: SparkSession, target: str, version: int, batch: DataFrame) -> DataFrame:
-    """Merge one landed batch into the snapshot stored under ``target``.
-
-    Version ``n`` is the merge of version ``n - 1`` (nothing for 0) with the
-    batch, written as its own Parquet folder: each version is a complete,
-    committed table, the plan of the next merge starts from a file scan, and
-    re-running a batch rewrites the same version with the same rows.
+from chartlake.sources.tables import ensure_database
+
+
+def upsert_batch(
+    spark: SparkSession,
+    table_prefix: str,
+    version: int,
+    batch: DataFrame,
+    location: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Merge one landed batch into the snapshot tables ``<table_prefix>_vNNNNNN``.
+
+    Version ``n`` is version ``n - 1`` (nothing for 0) merged with the batch,
+    written as its own Parquet catalog table bucketed by img. The next merge
+    joins the batch's winners to that table bucket by bucket, so the
+    snapshot itself is read in place and never shuffled; only the batch is.
+    Each version is a complete, committed table, and re-running a batch
+    rewrites the same version with the same rows. ``buckets`` defaults to
+    the session's shuffle partitions, which lets the join reuse the buckets.
     """
-    path = f"{target}/v={version:06d}"
+    if "." in table_prefix:
+        ensure_database(spark, table_prefix.rsplit(".", 1)[0], location)
+    name = f"{table_prefix}_v{version:06d}"
     if version == 0:
-        merged = merge_latest(batch.limit(0), batch, ["img"], SIGHTING_ORDER)
+        merged = latest_per_key(batch, ["img"], SIGHTING_ORDER)
     else:
-        previous = spark.read.schema(batch.schema).parquet(f"{target}/v={version - 1:06d}")
-        merged = merge_latest(previous, batch, ["img"], SIGHTING_ORDER)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+        previous = spark.table(f"{table_prefix}_v{version - 1:06d}")
+        merged = merge_latest_into(previous, batch, ["img"], SIGHTING_ORDER)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged.write.mode("overwrite").format("parquet").bucketBy(n, "img").saveAsTable(name)
+    return spark.table(name)
 
 
-def upsert_all(spark: SparkSession, target: str, batches: Iterable[DataFrame]) -> DataFrame:
+def upsert_all(
+    spark: SparkSession, table_prefix: str, batches: Iterable[DataFrame], location: str | None = None
+) -> DataFrame:
     """Merge batches in order; return the final snapshot. The result does not
     depend on the order or grouping of the batches."""
     result = None
     for version, batch in enumerate(batches):
-        result = upsert_batch(spark, target, version, batch)
+        result = upsert_batch(spark, table_prefix, version, batch, location)
     if result is None:
         raise ValueError("no batches to merge")
     return result
@@ -66,4 +82,6 @@ def monthly_batches(raw: DataFrame) -> list[DataFrame]:
 def chart_snapshot_upsert_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the chart rows month by month into a latest-sighting snapshot."""
     raw = chart_rows(spark, tables_dir)
-    return upsert_all(spark, scratch_path(spark, "snapshot"), monthly_batches(raw))
+    location = scratch_path(spark, "snapshot")
+    database = "chartlake_" + location.rsplit("-", 1)[-1]
+    return upsert_all(spark, f"{database}.chart_snapshot", monthly_batches(raw), location)

@@ -68,9 +68,25 @@ def test_snapshot_merges_are_order_free_and_idempotent(spark, sf0001, scratch_di
     raw = A.chart_rows(spark, sf0001)
     whole = rows_of(latest_per_key(raw, ["img"], A.SIGHTING_ORDER))
     batches = snapshots.monthly_batches(raw)
-    forward = snapshots.upsert_all(spark, f"{scratch_dir}/f", batches)
-    backward = snapshots.upsert_all(spark, f"{scratch_dir}/b", list(reversed(batches)))
+    forward = snapshots.upsert_all(spark, "chartlake_snap_f.snap", batches, f"{scratch_dir}/f")
+    backward = snapshots.upsert_all(spark, "chartlake_snap_b.snap", list(reversed(batches)), f"{scratch_dir}/b")
     assert same_multiset(rows_of(forward), whole)
     assert same_multiset(rows_of(backward), whole)
-    again = snapshots.upsert_batch(spark, f"{scratch_dir}/f", len(batches), batches[-1])
+    again = snapshots.upsert_batch(spark, "chartlake_snap_f.snap", len(batches), batches[-1])
     assert same_multiset(rows_of(again), whole)
+
+
+def test_merge_into_keeps_null_keys_and_matches_union_merge(spark):
+    from chartlake.operators.snapshot import merge_latest, merge_latest_into
+
+    # Invented keyed rows, including a null key and an older row landing later.
+    target = spark.createDataFrame(
+        [("a", 2, "x"), ("b", 1, "y"), (None, 1, "n1")], "k string, v int, p string"
+    )
+    batch = spark.createDataFrame(
+        [("a", 1, "old"), ("b", 3, "new"), ("c", 1, "z"), (None, 5, "n2"), ("c", 1, "a")], "k string, v int, p string"
+    )
+    joined = rows_of(merge_latest_into(target, batch, ["k"], ["v"]))
+    unioned = rows_of(merge_latest(target, batch, ["k"], ["v"]))
+    assert same_multiset(joined, unioned)
+    assert same_multiset(joined, [("a", 2, "x"), ("b", 3, "new"), ("c", 1, "z"), (None, 5, "n2")])
