@@ -14,40 +14,60 @@ from chartlake.session import scratch_path
 from chartlake.sources.tables import ensure_database
 
 
+def _version(table_prefix: str, version: int) -> str:
+    return f"{table_prefix}_v{version:06d}"
+
+
+def _version_path(location: str, table_prefix: str, version: int) -> str:
+    return f"{location.rstrip('/')}/{_version(table_prefix, version).rsplit('.', 1)[-1]}"
+
+
+def _register(spark: SparkSession, name: str, path: str, schema, buckets: int) -> None:
+    """Re-register a version written by an earlier application, with its
+    bucket spec, over its files (the session catalog may not remember it)."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+        f"CLUSTERED BY (img) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+
+
 def upsert_batch(
     spark: SparkSession,
     table_prefix: str,
     version: int,
     batch: DataFrame,
-    location: str | None = None,
+    location: str,
     buckets: int | None = None,
 ) -> DataFrame:
     """Merge one landed batch into the snapshot tables ``<table_prefix>_vNNNNNN``.
 
     Version ``n`` is version ``n - 1`` (nothing for 0) merged with the batch,
-    written as its own Parquet catalog table bucketed by img. The next merge
-    joins the batch's winners to that table bucket by bucket, so the
+    written under ``location`` as a Parquet table bucketed by img. The next
+    merge joins the batch's winners to that table bucket by bucket, so the
     snapshot itself is read in place and never shuffled; only the batch is.
-    Each version is a complete, committed table, and re-running a batch
-    rewrites the same version with the same rows. ``buckets`` defaults to
-    the session's shuffle partitions, which lets the join reuse the buckets.
+    Each version is a complete, committed table; re-running a batch rewrites
+    the same version with the same rows, and a later application picks up
+    from the files even if its catalog has never seen the tables.
+    ``buckets`` defaults to the session's shuffle partitions, which lets the
+    join reuse the buckets.
     """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if "." in table_prefix:
         ensure_database(spark, table_prefix.rsplit(".", 1)[0], location)
-    name = f"{table_prefix}_v{version:06d}"
     if version == 0:
         merged = latest_per_key(batch, ["img"], SIGHTING_ORDER)
     else:
-        previous = spark.table(f"{table_prefix}_v{version - 1:06d}")
-        merged = merge_latest_into(previous, batch, ["img"], SIGHTING_ORDER)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged.write.mode("overwrite").format("parquet").bucketBy(n, "img").saveAsTable(name)
+        prev = _version(table_prefix, version - 1)
+        _register(spark, prev, _version_path(location, table_prefix, version - 1), batch.schema, n)
+        merged = merge_latest_into(spark.table(prev), batch, ["img"], SIGHTING_ORDER)
+    name = _version(table_prefix, version)
+    writer = merged.write.mode("overwrite").format("parquet").bucketBy(n, "img")
+    writer.option("path", _version_path(location, table_prefix, version)).saveAsTable(name)
     return spark.table(name)
 
 
-def upsert_all(
-    spark: SparkSession, table_prefix: str, batches: Iterable[DataFrame], location: str | None = None
-) -> DataFrame:
+def upsert_all(spark: SparkSession, table_prefix: str, batches: Iterable[DataFrame], location: str) -> DataFrame:
     """Merge batches in order; return the final snapshot. The result does not
     depend on the order or grouping of the batches."""
     result = None

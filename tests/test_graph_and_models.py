@@ -72,8 +72,12 @@ def test_snapshot_merges_are_order_free_and_idempotent(spark, sf0001, scratch_di
     backward = snapshots.upsert_all(spark, "chartlake_snap_b.snap", list(reversed(batches)), f"{scratch_dir}/b")
     assert same_multiset(rows_of(forward), whole)
     assert same_multiset(rows_of(backward), whole)
-    again = snapshots.upsert_batch(spark, "chartlake_snap_f.snap", len(batches), batches[-1])
+    again = snapshots.upsert_batch(spark, "chartlake_snap_f.snap", len(batches), batches[-1], f"{scratch_dir}/f")
     assert same_multiset(rows_of(again), whole)
+    # a later application: the catalog has forgotten the tables, the files remain
+    spark.sql(f"DROP TABLE chartlake_snap_f.snap_v{len(batches):06d}")
+    resumed = snapshots.upsert_batch(spark, "chartlake_snap_f.snap", len(batches) + 1, batches[0], f"{scratch_dir}/f")
+    assert same_multiset(rows_of(resumed), whole)
 
 
 def test_merge_into_keeps_null_keys_and_matches_union_merge(spark):
