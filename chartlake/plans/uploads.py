@@ -114,6 +114,28 @@ def header_conformance(files: DataFrame, fields: Column) -> DataFrame:
     )
 
 
+HEADER_CONFORMANCE_SQL = r"""
+WITH d AS (SELECT list(field) AS dict FROM field_dictionary),
+     f AS (SELECT file_id,
+                  regexp_replace(regexp_extract(regexp_replace(content, '^\x{FEFF}', ''), '^([^\n]*)', 1),
+                                 '\r$', '') AS line
+           FROM upload_files),
+     n AS (SELECT file_id,
+                  CASE WHEN line = '' THEN []::VARCHAR[]
+                       ELSE list_transform(string_split(line, ','), lambda x: lower(x)) END AS names
+           FROM f),
+     p AS (SELECT file_id, names, dict,
+                  list_filter(dict, lambda x: NOT list_contains(names, x)) AS missing,
+                  list_filter(names, lambda x: NOT list_contains(dict, x)) AS extra,
+                  list_filter(names, lambda x: list_contains(dict, x)) AS present
+           FROM n, d)
+SELECT file_id, missing, extra,
+       len(missing) = 0
+         AND list_filter(present, lambda x, i: list_position(present, x) = i) <> dict AS reordered
+FROM p
+"""
+
+
 def header_conformance_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = dictionary_fields(field_dictionary(spark, tables_dir))
     return header_conformance(upload_files(spark, tables_dir), fields)
