@@ -22,14 +22,12 @@ def _version_path(location: str, table_prefix: str, version: int) -> str:
     return f"{location.rstrip('/')}/{_version(table_prefix, version).rsplit('.', 1)[-1]}"
 
 
-def _register(spark: SparkSession, name: str, path: str, schema, buckets: int) -> None:
-    """Re-register a version written by an earlier application, with its
-    bucket spec, over its files (the session catalog may not remember it)."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"CLUSTERED BY (img) INTO {buckets} BUCKETS LOCATION '{path}'"
-    )
+def _register(spark: SparkSession, name: str, path: str) -> None:
+    """Re-register a version written by an earlier application over its
+    files when the session catalog does not know it. Its bucket count is not
+    recorded with the files, so it comes back unbucketed: that one merge
+    shuffles the snapshot, and the version it writes is bucketed again."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
 
 
 def upsert_batch(
@@ -48,7 +46,8 @@ def upsert_batch(
     snapshot itself is read in place and never shuffled; only the batch is.
     Each version is a complete, committed table; re-running a batch rewrites
     the same version with the same rows, and a later application picks up
-    from the files even if its catalog has never seen the tables.
+    from the files even if its catalog has never seen the tables (see
+    ``_register``).
     ``buckets`` defaults to the session's shuffle partitions, which lets the
     join reuse the buckets.
     """
@@ -59,7 +58,7 @@ def upsert_batch(
         merged = latest_per_key(batch, ["img"], SIGHTING_ORDER)
     else:
         prev = _version(table_prefix, version - 1)
-        _register(spark, prev, _version_path(location, table_prefix, version - 1), batch.schema, n)
+        _register(spark, prev, _version_path(location, table_prefix, version - 1))
         merged = merge_latest_into(spark.table(prev), batch, ["img"], SIGHTING_ORDER)
     name = _version(table_prefix, version)
     writer = merged.write.mode("overwrite").format("parquet").bucketBy(n, "img")
