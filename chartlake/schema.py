@@ -32,9 +32,6 @@ REGION_LABELS = ["NA", "JP", "PAL", "Other"]
 # Columns a chart row needs to survive cleaning.
 REQUIRED = ["title", "total_sales", "release_date", "console", "genre"]
 
-# Columns the landed chart table adds to the 14 fields.
-LANDING_COLUMNS = ["source_file", "landed_at"]
-
 CHART_SCHEMA = T.StructType(
     [
         T.StructField("img", T.StringType()),
@@ -63,12 +60,6 @@ CHART_ROWS_SCHEMA = T.StructType(
     ]
 )
 
-# Landed CSV records before any parsing: every field is text.
-RAW_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in CHART_FIELDS]
-    + [T.StructField("source_file", T.StringType())]
-)
-
 # Shop order lines.
 STORE_ORDERS_SCHEMA = T.StructType(
     [
