@@ -82,3 +82,22 @@ def test_results_do_not_depend_on_partitioning(raw):
     b = sorted(A.sales_by_year(prepare_sales(raw.repartition(7))).collect(), key=repr)
     assert a == b
     assert not math.isnan(a[0].total_sales)
+
+
+def test_report_summary_long_table(raw):
+    from chartlake.plans import jobs
+
+    report = jobs.sales_report(raw)
+    rows = jobs.report_summary(report).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.analysis, []).append((r.rank, r.item, r.value))
+    assert by["best_seller"] == [(1, "Amber Road", 10.0)]
+    assert by["best_year"] == [(1, "2013", 14.0)]
+    assert sorted(by["sales_by_year"], key=lambda x: (x[1] is not None, x[1])) == [
+        (None, None, 1.5), (None, "2013", 14.0), (None, "2014", 13.0), (None, "2015", 2.0), (None, "2016", 3.25)
+    ]
+    assert [x[0] for x in sorted(by["top_na"])] == list(range(1, 11))
+    nulls = {item: value for _, item, value in by["null_cells"]}
+    assert nulls["last_update"] == 11 and nulls["total_sales"] == 0
+    assert sum(v for _, _, v in by["regional_contrast"]) == 9
