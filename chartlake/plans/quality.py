@@ -336,3 +336,23 @@ def late_sightings(raw: DataFrame) -> DataFrame:
 
 def late_sightings_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_sightings(chart_rows(spark, tables_dir))
+
+
+def refresh_lag_by_console(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per console key: rows having both dates, and the approximate median
+    and 90th percentile of days from release_date to last_update (negative
+    when the refresh predates the release). Percentiles use a sketch per
+    task, so a large console is never gathered into one task."""
+    days = F.datediff("last_update", "release_date")
+    q = F.percentile_approx(F.col("days"), F.array(F.lit(0.5), F.lit(0.9)), accuracy)
+    return (
+        raw.select(key_text("console").alias("console"), days.alias("days"))
+        .where(F.col("console").isNotNull() & F.col("days").isNotNull())
+        .groupBy("console")
+        .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
+        .select("console", "rows", F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p90_days"))
+    )
+
+
+def refresh_lag_by_console_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_lag_by_console(chart_rows(spark, tables_dir))

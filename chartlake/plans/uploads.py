@@ -306,3 +306,35 @@ def header_variants(files: DataFrame) -> DataFrame:
 
 def upload_header_variants_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_variants(upload_files(spark, tables_dir))
+
+
+def repeated_content(files: DataFrame) -> DataFrame:
+    """Landed files whose content equals that of an earlier landing, under
+    any name: ``file_id, path, first_file_id`` (the earliest landing, by
+    landed_at then file_id, with the same content).
+
+    Content is compared by its SHA-256 digest, so only 32-byte digests cross
+    the network, never the text. The first landing per digest is an
+    aggregate with a partial step: a content landed thousands of times
+    (empty files, say) costs one row per task before the shuffle. The digest
+    table (one small row per distinct content) is then joined back.
+    """
+    keyed = files.select("file_id", "path", "landed_at", F.sha2("content", 256).alias("_d"))
+    first = keyed.groupBy("_d").agg(F.min(F.struct("landed_at", "file_id")).alias("_f"))
+    later = F.struct("landed_at", "file_id") > F.col("_f")
+    return keyed.join(first, "_d").where(later).select(
+        "file_id", "path", F.col("_f.file_id").alias("first_file_id")
+    )
+
+
+UPLOAD_REPEATED_CONTENT_SQL = """
+SELECT file_id, path, first_file_id FROM (
+  SELECT file_id, path, landed_at,
+         FIRST_VALUE(file_id) OVER (PARTITION BY content ORDER BY landed_at, file_id) AS first_file_id
+  FROM upload_files)
+WHERE file_id <> first_file_id
+"""
+
+
+def upload_repeated_content_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeated_content(upload_files(spark, tables_dir))

@@ -71,3 +71,17 @@ def test_quarantine_and_clean_rows_add_up(spark, sf0001, scratch_dir):
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"title", "total_sales", "release_date", "console", "genre"}
     assert quarantine.columns[-1] == "reason" and len(quarantine.columns) == 17
+
+
+def test_refresh_lag_percentiles(spark):
+    import datetime as dt
+
+    from chartlake.plans.quality import refresh_lag_by_console
+
+    # Invented releases: lags of 0..9 days on ' PC ', one refresh before release, one without dates.
+    base = dt.date(2020, 1, 1)
+    rows = [(" PC ", base, base + dt.timedelta(days=d)) for d in range(10)]
+    rows += [("pc", base, base - dt.timedelta(days=3)), ("Wii", None, base), (None, base, base)]
+    df = spark.createDataFrame(rows, "console string, release_date date, last_update date")
+    got = {r.console: (r.rows, r.median_days, r.p90_days) for r in refresh_lag_by_console(df).collect()}
+    assert got == {"pc": (11, 4, 8)}

@@ -97,3 +97,21 @@ def test_landing_reader_binds_any_header(spark, scratch_dir):
     rows = read_landing(spark, scratch_dir, fields=["date", "product", "quantity", "region"]).collect()
     got = sorted((r.date, r.product, r.quantity, r.region, r.source_file) for r in rows)
     assert got == [("2024-01-02", "Pad", "2", "North", "jan.csv"), ("2024-02-03", "Box", "-1", "West", "feb.csv")]
+
+
+def test_repeated_content_finds_resent_uploads(spark):
+    import datetime as dt
+
+    # Invented landings: two re-sends of one file under other names, two empty files.
+    t = [dt.datetime(2024, 1, d) for d in range(1, 7)]
+    rows = [
+        (1, "/uploads/a.csv", t[0], "img\n1\n"),
+        (2, "/uploads/b.csv", t[1], "img\n2\n"),
+        (3, "/uploads/a_again.csv", t[2], "img\n1\n"),
+        (4, "/uploads/empty1.csv", t[3], ""),
+        (5, "/uploads/empty2.csv", t[4], ""),
+        (6, "/uploads/a.csv", t[5], "img\n1\n"),
+    ]
+    files = spark.createDataFrame(rows, "file_id long, path string, landed_at timestamp_ntz, content string")
+    got = sorted(tuple(r) for r in uploads.repeated_content(files).collect())
+    assert got == [(3, "/uploads/a_again.csv", 1), (5, "/uploads/empty2.csv", 4), (6, "/uploads/a.csv", 1)]
