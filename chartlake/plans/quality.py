@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.sums import exact_sum
+from chartlake.functions.sums import SUM_SCALE, exact_sum, scaled
 from chartlake.functions.text import key_text, normalize_text
 from chartlake.operators.cleaning import drop_incomplete, duplicate_rows, fill_missing, null_counts, null_mask
 from chartlake.operators.ranking import count_by, preview
@@ -173,11 +173,15 @@ SELECT *, COUNT(*) AS copies FROM chart_rows GROUP BY ALL HAVING COUNT(*) >= 2
 """
 
 
-def sales_total_mismatch(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def sales_total_mismatch(raw: DataFrame, tolerance: float = 0.05, exact: bool = False) -> DataFrame:
     """Rows whose worldwide total differs from the sum of their regional
     numbers (missing or NaN regions count 0) by more than ``tolerance``.
 
     Only rows with a numeric total and at least one numeric region count.
+    By default the difference is computed in double arithmetic, regions
+    added in NA, JP, PAL, Other order. ``exact=True`` compares whole
+    millionths instead, so a difference of exactly ``tolerance`` never
+    exceeds it.
     """
     def num(c):
         return F.when(~F.isnan(c), F.col(c))
@@ -193,7 +197,18 @@ def sales_total_mismatch(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
         "img", "total_sales", region_sum.alias("region_sum")
     )
     out = out.withColumn("difference", F.col("total_sales") - F.col("region_sum"))
-    return out.where(F.abs(F.col("difference")) > F.lit(tolerance))
+    if not exact:
+        return out.where(F.abs(F.col("difference")) > F.lit(tolerance))
+    units = scaled("total_sales")
+    for c in REGION_COLUMNS:
+        units = units - F.coalesce(scaled(F.col(c)), F.lit(0))
+    limit = F.round(F.lit(tolerance) * F.lit(10.0**SUM_SCALE)).cast("long")
+    checked = raw.where(num("total_sales").isNotNull() & any_region).select(
+        "img", "total_sales", region_sum.alias("region_sum"), units.alias("_u")
+    )
+    return checked.where(F.abs(F.col("_u")) > limit).select(
+        "img", "total_sales", "region_sum", (F.col("_u") / F.lit(10.0**SUM_SCALE)).alias("difference")
+    )
 
 
 def _num_sql(c: str) -> str:

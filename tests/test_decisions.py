@@ -85,3 +85,17 @@ def test_refresh_lag_percentiles(spark):
     df = spark.createDataFrame(rows, "console string, release_date date, last_update date")
     got = {r.console: (r.rows, r.median_days, r.p90_days) for r in refresh_lag_by_console(df).collect()}
     assert got == {"pc": (11, 4, 8)}
+
+
+def test_total_mismatch_boundary(spark):
+    from chartlake.plans.quality import sales_total_mismatch
+
+    # Invented rows: differences of 0.05 exactly (in decimal), 0.06 and 0.
+    df = spark.createDataFrame(
+        [("a", 0.2, 0.15, None, None, None), ("b", 0.31, 0.25, None, None, None), ("c", 1.0, 0.5, 0.5, None, float("nan"))],
+        "img string, total_sales double, na_sales double, jp_sales double, pal_sales double, other_sales double",
+    )
+    exact = {r.img: round(r.difference, 6) for r in sales_total_mismatch(df, exact=True).collect()}
+    assert exact == {"b": 0.06}
+    floating = {r.img for r in sales_total_mismatch(df).collect()}
+    assert "b" in floating and "c" not in floating
