@@ -22,6 +22,7 @@ from chartlake.functions.text import key_text, title_key
 from chartlake.operators.ranking import count_by, sum_by, top_k, top_k_per_group
 from chartlake.operators.snapshot import latest_per_key
 from chartlake.plans.chart import prepare_sales
+from chartlake.schema import REGION_COLUMNS, REGION_LABELS
 from chartlake.sources.tables import load_table
 
 # A sighting's recency: latest refresh first, then latest landing, then file name.
@@ -161,16 +162,19 @@ def regional_contrast(prepared: DataFrame) -> DataFrame:
     )
 
 
-_MAX_REGION_SQL = """CASE
-  WHEN na_sales >= jp_sales AND na_sales >= pal_sales AND na_sales >= other_sales THEN 'NA'
-  WHEN jp_sales >= na_sales AND jp_sales >= pal_sales AND jp_sales >= other_sales THEN 'JP'
-  WHEN pal_sales >= na_sales AND pal_sales >= jp_sales AND pal_sales >= other_sales THEN 'PAL'
-  ELSE 'Other' END"""
-_MIN_REGION_SQL = """CASE
-  WHEN na_sales <= jp_sales AND na_sales <= pal_sales AND na_sales <= other_sales THEN 'NA'
-  WHEN jp_sales <= na_sales AND jp_sales <= pal_sales AND jp_sales <= other_sales THEN 'JP'
-  WHEN pal_sales <= na_sales AND pal_sales <= jp_sales AND pal_sales <= other_sales THEN 'PAL'
-  ELSE 'Other' END"""
+def _extreme_region_sql(op: str) -> str:
+    """DuckDB spelling of the region label rule: the first region whose value
+    compares ``op`` against every other region, else the last label."""
+    pairs = list(zip(REGION_LABELS, REGION_COLUMNS))
+    arms = []
+    for label, col in pairs[:-1]:
+        cond = " AND ".join(f"{col} {op} {other}" for _, other in pairs if other != col)
+        arms.append(f"WHEN {cond} THEN '{label}'")
+    return "CASE " + " ".join(arms) + f" ELSE '{pairs[-1][0]}' END"
+
+
+_MAX_REGION_SQL = _extreme_region_sql(">=")
+_MIN_REGION_SQL = _extreme_region_sql("<=")
 
 REGIONAL_CONTRAST_SQL = f"""
 SELECT title, max_region, min_region FROM (
