@@ -3,11 +3,12 @@
 The model is a chain of shrunken group means: a genre's mean is pulled
 towards the overall mean, a publisher's towards its row's genre estimate,
 a developer's towards its row's publisher estimate, each by
-``prior_weight`` pseudo-rows (2 did best on a validation split of the chart
-rows, kept apart from the held-out rows that ``holdout_error`` scores). Fitting is one grouped sum and count per
-level; scoring is a left join per level onto the rows (adaptive execution
-broadcasts the level tables while they are small and shuffles when they
-are not). Everything stays in the JVM.
+``prior_weight`` pseudo-rows (2 did best on a validation split of the
+chart rows, kept apart from the held-out rows that ``holdout_error``
+scores). Fitting is one grouped sum and count per level; scoring is a left
+join per level onto the rows (adaptive execution broadcasts the level
+tables while they are small and shuffles when they are not). Everything
+stays in the JVM.
 """
 
 from __future__ import annotations
