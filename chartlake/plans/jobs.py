@@ -205,11 +205,13 @@ class ExportRun:
 def report_and_export(spark: SparkSession, landing_folder: str, export_path: str) -> ExportRun:
     """Check the landing folder exists, read its chart records, build the
     report over the prepared rows and export those rows as CSV (default
-    writer). A missing folder raises ``FileNotFoundError`` before any write."""
+    writer). The export is read back with the prepared rows' own schema, so
+    no inference pass is needed. A missing folder raises
+    ``FileNotFoundError`` before any write."""
     records = read_landing(spark, landing_folder)
     report = sales_report(records, persist=True)
     write_csv(report.prepared, export_path)
-    exported = read_csv(spark, export_path)
+    exported = read_csv(spark, export_path, schema=report.prepared.schema)
     return ExportRun(report, export_path, exported)
 
 
