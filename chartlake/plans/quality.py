@@ -264,7 +264,7 @@ def release_date_anomalies_from(spark: SparkSession, tables_dir: str) -> DataFra
 # --- approximate and sampled views -------------------------------------------
 
 
-def approx_distinct_titles_by_console(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_titles_by_console(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct titles per console key (HyperLogLog++, one pass).
 
     Each task keeps a fixed-size sketch per console, so a hot console costs

@@ -56,3 +56,28 @@ def test_properties_on_the_chart_table(spark, sf001):
     assert abs(total - grand) < 1e-6
     equal = prepared.where("na_sales = jp_sales and jp_sales = pal_sales and pal_sales = other_sales").count()
     assert A.regional_contrast(prepared).count() == n - equal
+
+
+def test_approximate_views_within_their_bounds(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from chartlake.functions.text import key_text
+
+    raw = A.chart_rows(spark, sf001)
+    approx = {r.console: r.distinct_titles for r in Q.approx_distinct_titles_by_console(raw).collect()}
+    exact = {
+        r.c: r.n
+        for r in raw.select(key_text("console").alias("c"), "title")
+        .where("c is not null")
+        .groupBy("c")
+        .agg(F.countDistinct("title").alias("n"))
+        .collect()
+    }
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+    top = {r.publisher: (r.rows, r.share) for r in Q.heavy_publishers(raw).collect()}
+    named = raw.where("publisher is not null")
+    n = named.count()
+    counts = {r.publisher: r["count"] for r in named.groupBy("publisher").count().collect()}
+    assert all(p in top for p, c in counts.items() if c >= 0.01 * n)
+    assert all(counts[p] >= 0.005 * n for p in top)
