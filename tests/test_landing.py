@@ -115,3 +115,12 @@ def test_repeated_content_finds_resent_uploads(spark):
     files = spark.createDataFrame(rows, "file_id long, path string, landed_at timestamp_ntz, content string")
     got = sorted(tuple(r) for r in uploads.repeated_content(files).collect())
     assert got == [(3, "/uploads/a_again.csv", 1), (5, "/uploads/empty2.csv", 4), (6, "/uploads/a.csv", 1)]
+
+
+def test_source_file_names_are_plain_text(spark, scratch_dir):
+    # Invented upload names with characters that paths encode.
+    names = ["50%off.csv", "a+b.csv", "x#1.csv", "Łódź run.csv", "東京.csv", "semi;colon.CSV"]
+    for i, name in enumerate(names):
+        write(scratch_dir, name, f"img\n/b/{i}.jpg\n")
+    got = sorted(r.source_file for r in read_landing(spark, scratch_dir).collect())
+    assert got == sorted(names)
