@@ -124,3 +124,20 @@ def test_source_file_names_are_plain_text(spark, scratch_dir):
         write(scratch_dir, name, f"img\n/b/{i}.jpg\n")
     got = sorted(r.source_file for r in read_landing(spark, scratch_dir).collect())
     assert got == sorted(names)
+
+
+def test_record_quarantine_reasons(spark, scratch_dir):
+    # Invented landed records: clean, bad number, bad date, both, blank-only and empty fields.
+    text = HEADER + "\n" + "\n".join([
+        "/b/1.jpg,A,PS4,Action,P,D,,1.5,,,,,2011-03-07,",
+        "/b/2.jpg,B,PS4,Action,P,D,,0.5M,,,,,2011-03-07,",
+        "/b/3.jpg,C,PS4,Action,P,D,,1,,,,,2011-3-7,",
+        "/b/4.jpg,D,PS4,Action,P,D,,N/A,,,,,TBA,",
+        "/b/5.jpg,E,PS4,Action,P,D,,1,  ,,,,,",
+        "/b/6.jpg,F,PS4,Action,P,D,,,,,,,,",
+    ]) + "\n"
+    write(scratch_dir, "q.csv", text)
+    accepted, quarantined = uploads.split_quarantine(read_landing(spark, scratch_dir))
+    got = {r.img: r.reason for r in quarantined.collect()}
+    assert got == {"/b/2.jpg": "bad number", "/b/3.jpg": "bad date", "/b/4.jpg": "bad number", "/b/5.jpg": "bad number"}
+    assert sorted(r.img for r in accepted.collect()) == ["/b/1.jpg", "/b/6.jpg"]
