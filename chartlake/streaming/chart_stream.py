@@ -15,6 +15,7 @@ sightings job keeps its own per-key state table, versioned by batch id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +35,20 @@ def chart_row_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A streaming job's output folder, or an empty result when no batch
+    has written one yet (nothing had landed)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _run_complete(result: DataFrame, finish, target: str, checkpoint: str) -> DataFrame:
     spark = result.sparkSession
+    schema = finish(result).schema
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(target)
@@ -48,7 +61,7 @@ def _run_complete(result: DataFrame, finish, target: str, checkpoint: str) -> Da
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return read_output(spark, target, schema)
 
 
 def stream_sales_by_year(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -123,7 +136,7 @@ def stream_distinct_rows(stream: DataFrame, target: str, checkpoint: str, delay:
         .start()
     )
     query.awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(target)
+    return read_output(stream.sparkSession, target, stream.schema)
 
 
 LATE_SCHEMA = "img string, source_file string, landed_at timestamp_ntz, last_update date, newer_update date"
@@ -214,7 +227,7 @@ def stream_late_sightings(stream: DataFrame, target: str, checkpoint: str) -> Da
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(LATE_SCHEMA + ", batch long").parquet(f"{target}/late").drop("batch")
+    return read_output(spark, f"{target}/late", LATE_SCHEMA + ", batch long").drop("batch")
 
 
 # What the streaming jobs must end with, stated over the whole chart table.

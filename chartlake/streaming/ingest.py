@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.schema import CHART_FIELDS
 from chartlake.sources.landing import ACCEPTED_GLOB, file_name_of, records_of_text
+from chartlake.streaming.chart_stream import read_output
 
 # How long file names are remembered: a rewrite under a name seen within this
 # age is ignored. Spark forgets older names, so it must cover the folder's life.
@@ -70,4 +71,4 @@ def ingest_new_files(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(records.schema).parquet(target)
+    return read_output(spark, target, records.schema)

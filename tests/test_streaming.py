@@ -109,3 +109,22 @@ def test_streams_with_restart_equal_batch(spark, scratch_dir):
     hourly = {r.window_start: (r.rows, r.files) for r in out["hourly"].collect()}
     assert hourly[dt.datetime(2024, 1, 2, 12)] == (4, 3)
     assert sum(v[0] for v in hourly.values()) == len(everything)
+
+
+def test_streams_over_an_empty_folder(spark, scratch_dir):
+    folder = f"{scratch_dir}/nothing"
+    os.makedirs(folder)
+    jobs = {
+        "sales": S.stream_sales_by_year,
+        "hourly": S.stream_hourly_landings,
+        "snapshot": S.stream_latest_snapshot,
+        "distinct": S.stream_distinct_rows,
+        "late": S.stream_late_sightings,
+    }
+    for name, job in jobs.items():
+        out = job(S.chart_row_stream(spark, folder), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-ckpt")
+        assert out.count() == 0
+    assert S.stream_sales_by_year(S.chart_row_stream(spark, folder), f"{scratch_dir}/s2", f"{scratch_dir}/c2").columns == [
+        "year", "total_sales"
+    ]
+    assert ingest_new_files(spark, folder, f"{scratch_dir}/t", f"{scratch_dir}/c").count() == 0
