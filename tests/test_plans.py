@@ -1,5 +1,7 @@
 """Physical plans: pruning, pushdown, skew-safe top-k, no Python in the hot path."""
 
+import re
+
 from chartlake.plans import analyses as A
 from chartlake.plans import quality as Q
 
@@ -81,3 +83,27 @@ def test_approximate_views_within_their_bounds(spark, sf001):
     counts = {r.publisher: r["count"] for r in named.groupBy("publisher").count().collect()}
     assert all(p in top for p, c in counts.items() if c >= 0.01 * n)
     assert all(counts[p] >= 0.005 * n for p in top)
+
+
+def test_bucketed_snapshot_merge_shuffles_only_the_batch(spark, sf0001, scratch_dir):
+    from chartlake.operators.snapshot import merge_latest_into
+    from chartlake.plans import snapshots
+
+    raw = A.chart_rows(spark, sf0001)
+    batches = snapshots.monthly_batches(raw)
+    snapshots.upsert_batch(spark, "chartlake_plan.snap", 0, batches[0], f"{scratch_dir}/snap")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_latest_into(spark.table("chartlake_plan.snap_v000000"), batches[1], ["img"], A.SIGHTING_ORDER)
+        p = plan(merged)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in p
+    # one exchange for the batch's winners, one for rows without a key; none for the snapshot
+    assert len(re.findall(r"^\(\d+\) Exchange$", p, flags=re.M)) == 2
+
+
+def test_duplicates_count_row_hashes_first(spark, sf001):
+    p = plan(Q.duplicate_chart_rows_from(spark, sf001))
+    assert "xxhash64" in p and "LeftSemi" in p
