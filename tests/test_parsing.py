@@ -90,3 +90,22 @@ def test_discover_schema_lists_spark_inferred_types(spark, scratch_dir):
     write(scratch_dir, "dialect.csv", DIALECT_CSV)
     rows = [(r.position, r.column_name, r.data_type) for r in discover_schema(spark, scratch_dir, multiline=True).collect()]
     assert rows == [(1, "id", "int"), (2, "title", "string"), (3, "total_sales", "double")]
+
+
+def test_decimal_parsing_matches_the_rule_on_random_text(spark):
+    import random
+    import re
+
+    rule = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+    rng = random.Random(11)
+    alphabet = "0123456789..eE+-, NA/\t"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(2000)]
+
+    def expected(t):
+        s = t.strip()
+        return float(s) if rule.fullmatch(s) else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_decimal("t").alias("v")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == expected(t), repr(t)
