@@ -109,3 +109,29 @@ def test_decimal_parsing_matches_the_rule_on_random_text(spark):
     got = {r.i: r.v for r in df.select("i", parse_decimal("t").alias("v")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == expected(t), repr(t)
+
+
+def test_lenient_years_match_the_rule_on_random_text(spark):
+    import datetime as dt
+    import random
+    import re
+
+    rule = re.compile(r"([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?", re.S)
+    rng = random.Random(5)
+    pieces = ["2011", "1999", "0001", "-", "-", "1", "02", "3", "12", "13", "29", "30", "31", "T", " ", "x", "/"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 5))) for _ in range(2000)]
+
+    def expected(t):
+        m = rule.fullmatch(t.strip())
+        if not m:
+            return None
+        y, mo, d = int(m.group(1)), int(m.group(2) or 1), int(m.group(3) or 1)
+        try:
+            return dt.date(y, mo, d).year
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.y for r in df.select("i", lenient_year("t").alias("y")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == expected(t), repr(t)
