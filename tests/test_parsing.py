@@ -135,3 +135,28 @@ def test_lenient_years_match_the_rule_on_random_text(spark):
     got = {r.i: r.y for r in df.select("i", lenient_year("t").alias("y")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == expected(t), repr(t)
+
+
+def test_strict_dates_match_the_rule_on_random_text(spark):
+    import datetime as dt
+    import random
+    import re
+
+    rule = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
+    rng = random.Random(9)
+    pieces = ["2011", "0001", "-", "-", "01", "02", "2", "12", "13", "28", "29", "30", "31", " ", "T"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))) for _ in range(2000)]
+
+    def expected(t):
+        m = rule.fullmatch(t)
+        if not m:
+            return None
+        try:
+            return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", parse_date_strict("t").alias("d")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == expected(t), repr(t)
