@@ -1,8 +1,13 @@
-"""Where jobs keep intermediate output: the cluster's shared checkpoint folder."""
+"""What jobs need of the running session: a shared folder for intermediate output,
+and this package on the executors."""
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +53,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once for each Spark context.
+
+    Jobs with Python steps then run without the package being installed there.
+    """
+    context = spark.sparkContext
+    name = f"{__package__}.zip"
+    if any(os.path.basename(path) == name for path in context._python_includes):
+        return
+    root = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="package-")) / name
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(root.rglob("*.py")):
+            out.write(source, source.relative_to(root.parent))
+    context.addPyFile(str(archive))
