@@ -3,21 +3,27 @@
 Byte-level BPE first splits a text into words with their leading space, so a
 text may be cut before any single space or line break that stands between two
 other characters: the parts then have the same ids as the whole. The parts
-repeat a lot, and each worker process remembers their ids.
+repeat a lot, and each worker process remembers the ids of the first ones it
+meets, which are mostly the frequent ones.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED_PIECES = 500_000
 LONGEST_REMEMBERED = 64
 _SPACE_RUN = re.compile(r"\s\s")
+_SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Byte-level vocabularies write printable bytes as they are and number the others from 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
@@ -32,6 +38,13 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
 class TextEncoder(dict):
     """Encodes texts to little-endian 32-bit ids; as a dict it maps pieces after a space to their ids."""
 
@@ -39,18 +52,37 @@ class TextEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._runs: dict[str, bytes] = {}
 
     def _ids(self, piece: str) -> bytes:
-        return np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self._tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a Latin word after a space. It is one match of the split, so the vocabulary's model suffices."""
+        letters = f" {word}".encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return _packed([token.id for token in self._model.tokenize(letters)])
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._ids(piece if piece[:1] == "\n" else " " + piece)
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+        word = piece.rstrip(_SYMBOLS)
+        if word != piece and word and word[-1].isalnum():
+            # Symbols after a letter or digit begin a match of their own.
+            return self[word] + self._symbols(piece[len(word) :])
+        if piece.isalpha() and max(piece) < "\u0250":
+            ids = self._word_ids(piece)
+        else:
+            ids = self._ids(piece if piece[:1] == "\n" else " " + piece)
+        if len(piece) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_PIECES:
             self[piece] = ids
         return ids
 
+    def _symbols(self, run: str) -> bytes:
+        if run not in self._runs:
+            if len(self._runs) >= 10_000:
+                self._runs.clear()
+            self._runs[run] = self._ids(run)
+        return self._runs[run]
+
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text, four bytes each. Null and empty texts have none."""
         if not text:
