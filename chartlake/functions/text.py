@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chartlake.functions._util import as_col
 
 # Edge characters removed from grouping keys: space, tab and no-break space.
-_KEY_EDGE = "^[ \\t\\u00A0]+|[ \\t\\u00A0]+$"
+_KEY_EDGE = "^[ \\t\\u00A0]+|[ \\t\\u00A0]+\\z"
 # Any Unicode white space at either edge (Java's Unicode-aware \s).
-_WHITE_EDGE = "(?U)^\\s+|\\s+$"
+_WHITE_EDGE = "(?U)^\\s+|\\s+\\z"
 
 
 def normalize_text(col: str | Column) -> Column:

@@ -22,7 +22,8 @@ from chartlake.functions.parse import (
     parse_decimal,
 )
 from chartlake.schema import CHART_FIELDS, MEASURES
-from chartlake.sources.landing import screen_uploads, split_records
+from chartlake.session import scratch_path
+from chartlake.sources.landing import latest_uploads, records_of_text, screen_uploads, split_records
 from chartlake.sources.tables import load_table
 
 
@@ -35,12 +36,16 @@ def field_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dictionary_fields(dictionary: DataFrame) -> Column:
-    """The dictionary's field names in table order, as one array value.
+    """The dictionary's field names in file order, as one array value.
+
+    The order is that of ``CHART_FIELDS``, whatever the table's row order; other
+    names follow by name.
 
     A scalar subquery over the (small, fixed) dictionary: evaluated once and
     used as a constant by every file row, with no join.
     """
-    ordered = dictionary.select("field", F.monotonically_increasing_id().alias("pos"))
+    place = F.array_position(F.array(*map(F.lit, CHART_FIELDS)), F.col("field"))
+    ordered = dictionary.select("field", F.when(place > 0, place).otherwise(F.lit(len(CHART_FIELDS) + 1)).alias("pos"))
     names = ordered.agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "field"))), lambda s: s["field"])
     )
@@ -114,8 +119,9 @@ def header_conformance(files: DataFrame, fields: Column) -> DataFrame:
     )
 
 
-HEADER_CONFORMANCE_SQL = r"""
-WITH d AS (SELECT list(field) AS dict FROM field_dictionary),
+HEADER_CONFORMANCE_SQL = f"""
+WITH d AS (SELECT list(field ORDER BY list_position({CHART_FIELDS}, field)) AS dict FROM field_dictionary),
+""" + r"""
      f AS (SELECT file_id,
                   regexp_replace(regexp_extract(regexp_replace(content, '^\x{FEFF}', ''), '^([^\n]*)', 1),
                                  '\r$', '') AS line
@@ -193,6 +199,36 @@ def upload_file_profile_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- landed records -----------------------------------------------------------
 
 
+def landed_records(files: DataFrame) -> DataFrame:
+    """Every record of the latest accepted uploads as text, with its ``source_file``."""
+    return records_of_text(latest_uploads(files), keep=["source_file"])
+
+
+def landed_records_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_records(upload_files(spark, tables_dir))
+
+
+def landed_measures_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_measures(landed_records_from(spark, tables_dir))
+
+
+def landed_release_dates_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_release_dates(landed_records_from(spark, tables_dir))
+
+
+def landed_years_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_years(landed_records_from(spark, tables_dir))
+
+
+def field_types_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return field_types(landed_records_from(spark, tables_dir))
+
+
+def quarantine_records_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "record-quarantine")
+    return quarantine_records(landed_records_from(spark, tables_dir), f"{out}/accepted", f"{out}/quarantined")
+
+
 def landed_measures(records: DataFrame) -> DataFrame:
     """``img`` and the five sales fields read as decimals (null when unreadable)."""
     return records.select("img", *[parse_decimal(m).alias(m) for m in MEASURES])

@@ -27,8 +27,9 @@ from chartlake.sources.csv_files import guard_missing
 ACCEPTED_GLOB = "*.[cC][sS][vV]"
 
 # One CSV field: a double-quoted run with doubled inner quotes, or plain text
-# up to the next comma or line break. Possessive quantifiers keep matching linear.
-_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,\\r\\n]*+'
+# up to the next comma or line break (LF or CRLF; a CR alone is text).
+# Possessive quantifiers keep matching linear.
+_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,\\r\\n]*+(?:\\r(?!\\n)[^,\\r\\n]*+)*+'
 # One record: fields separated by commas, ended by LF, CRLF or the end of text.
 _RECORD = "((?:" + _FIELD + ")(?:,(?:" + _FIELD + "))*+)(?:\\r?\\n|$)"
 # Fields of one record, each matched with the comma before it (the record is
@@ -65,6 +66,17 @@ def _decoded_file_name() -> Column:
     return F.try_url_decode(F.regexp_replace(seg, "\\+", "%2B"))
 
 
+def latest_uploads(files: DataFrame) -> DataFrame:
+    """The readable content of a table of uploads, as ``read_landing_files`` finds it in their folder.
+
+    ``files`` has ``file_id, path, landed_at, content``. Of accepted uploads
+    under one name the latest counts; names that start with '_' or '.' are hidden.
+    """
+    shown = screen_uploads(files).where(F.col("accepted") & ~F.col("file_name").rlike("^[_.]"))
+    latest = F.max_by("content", F.struct("landed_at", "file_id"))
+    return shown.groupBy(F.col("file_name").alias("source_file")).agg(latest.alias("content"))
+
+
 def read_landing_files(spark: SparkSession, folder: str, glob: str = ACCEPTED_GLOB) -> DataFrame:
     """Accepted files of the landing folder as rows ``source_file, content``.
 

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.sums import SUM_SCALE, scaled
+from chartlake.functions.sums import exact_sum
 from chartlake.plans.chart import prepare_sales
 from chartlake.schema import CHART_ROWS_SCHEMA
 
@@ -68,15 +68,11 @@ def stream_sales_by_year(stream: DataFrame, target: str, checkpoint: str) -> Dat
     """Keep summed worldwide sales per release year of the landed rows.
 
     Each batch adds its rows to per-year running sums held in the state
-    store (exact integer sums of millionths, so replays and batch sizes
-    cannot change low bits); the target holds ``year, total_sales``.
+    store (exact sums, so replays and batch sizes cannot change low bits);
+    the target holds ``year, total_sales``.
     """
-    sums = prepare_sales(stream).groupBy("year").agg(F.sum(scaled("total_sales")).alias("_units"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("year", (F.col("_units") / F.lit(10.0**SUM_SCALE)).alias("total_sales"))
-
-    return _run_complete(sums, finish, target, checkpoint)
+    sums = prepare_sales(stream).groupBy("year").agg(exact_sum("total_sales").alias("total_sales"))
+    return _run_complete(sums, lambda batch: batch, target, checkpoint)
 
 
 def stream_latest_snapshot(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -114,19 +110,23 @@ def stream_hourly_landings(stream: DataFrame, target: str, checkpoint: str) -> D
     return _run_complete(per_file, finish, target, checkpoint)
 
 
-def stream_distinct_rows(stream: DataFrame, target: str, checkpoint: str, delay: str = "1 hour") -> DataFrame:
+def stream_distinct_rows(stream: DataFrame, target: str, checkpoint: str, delay: str | None = None) -> DataFrame:
     """Pass rows on, dropping exact repeats (all columns equal) of rows seen.
 
-    A repeat carries the same ``landed_at``, so with rows arriving in landing
-    order the dedup state only has to remember rows within ``delay`` of the
-    newest landing; older entries are evicted instead of growing with the
-    whole history. Appends to an exactly-once Parquet sink.
+    By default every distinct row is passed on, however late it lands, and the
+    state remembers all rows seen. Where rows are known to land at most
+    ``delay`` after the newest ``landed_at``, naming it bounds the state: older
+    entries are evicted, and rows that land later still are dropped. Appends to
+    an exactly-once Parquet sink.
     """
     cols = stream.columns
-    # Watermarks need a TIMESTAMP column; the local-time reading of landed_at
-    # is a fixed function of it, so it adds nothing to the dedup key.
-    timed = stream.withColumn("_event", F.col("landed_at").cast("timestamp"))
-    distinct = timed.withWatermark("_event", delay).dropDuplicates(cols + ["_event"]).select(*cols)
+    if delay is None:
+        distinct = stream.dropDuplicates(cols)
+    else:
+        # Watermarks need a TIMESTAMP column; the local-time reading of landed_at
+        # is a fixed function of it, so it adds nothing to the dedup key.
+        timed = stream.withColumn("_event", F.col("landed_at").cast("timestamp"))
+        distinct = timed.withWatermark("_event", delay).dropDuplicates(cols + ["_event"]).select(*cols)
     query = (
         distinct.writeStream.format("parquet")
         .option("path", target)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["chart_rows", "store_orders", "upload_files", "field_dictionary"]
+TABLES = ["chart_rows", "store_orders", "upload_files", "field_dictionary", "documents"]
 
 
 def duck(tables_dir: str):

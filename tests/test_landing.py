@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.plans import uploads
-from chartlake.sources.landing import read_landing, read_landing_files, split_records
+from chartlake.schema import CHART_FIELDS
+from chartlake.sources.landing import read_landing, read_landing_files, records_of_text, split_records
 from fixtures import write
 
 HEADER = "img,title,console,genre,publisher,developer,critic_score,total_sales,na_sales,jp_sales,pal_sales,other_sales,release_date,last_update"
@@ -141,3 +142,15 @@ def test_record_quarantine_reasons(spark, scratch_dir):
     got = {r.img: r.reason for r in quarantined.collect()}
     assert got == {"/b/2.jpg": "bad number", "/b/3.jpg": "bad date", "/b/4.jpg": "bad number", "/b/5.jpg": "bad number"}
     assert sorted(r.img for r in accepted.collect()) == ["/b/1.jpg", "/b/6.jpg"]
+
+
+def test_a_lone_carriage_return_is_text(spark):
+    # Made-up file: a CR inside a field, then CRLF and LF record ends.
+    files = spark.createDataFrame([("a.csv", "img,title\r\nx\ry,1\r\nz,2\n")], "source_file string, content string")
+    rows = records_of_text(files, fields=["img", "title"]).collect()
+    assert [tuple(row) for row in rows] == [("x\ry", "1"), ("z", "2")]
+
+
+def test_dictionary_order_does_not_follow_the_table(spark):
+    shuffled = spark.createDataFrame([(name,) for name in ["extra", *reversed(CHART_FIELDS)]], "field string")
+    assert spark.range(1).select(uploads.dictionary_fields(shuffled).alias("f")).first()["f"] == [*CHART_FIELDS, "extra"]

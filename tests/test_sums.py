@@ -24,3 +24,12 @@ def test_exact_sum_is_independent_of_partitioning(spark):
     grouped = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
     again = {r.k: r.s for r in df.repartition(5).groupBy("k").agg(exact_sum("v").alias("s")).collect()}
     assert grouped == again
+
+
+def test_values_outside_the_exact_range_still_count(spark):
+    total = lambda *values: spark.createDataFrame([(v,) for v in values], "v double").agg(exact_sum("v")).first()[0]
+    assert total(1e13, 1.0) == 1e13 + 1
+    assert abs(total(*[1e-7] * 1000) - 1e-4) < 1e-15
+    assert total(9e9, 9e9, 9e9) == 2.7e10
+    assert total(*[9e12] * 3) == 2.7e13
+    assert total(0.1, 0.2) == 0.3 and total(None, float("nan")) is None
