@@ -99,8 +99,8 @@ def monthly_batches(raw: DataFrame) -> list[DataFrame]:
 
 
 def chart_snapshot_upsert_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the chart rows month by month into a latest-sighting snapshot."""
+    """Merge the chart rows month by month into a latest-sighting snapshot; no rows give an empty one."""
     raw = chart_rows(spark, tables_dir)
     location = scratch_path(spark, "snapshot")
     database = "chartlake_" + location.rsplit("-", 1)[-1]
-    return upsert_all(spark, f"{database}.chart_snapshot", monthly_batches(raw), location)
+    return upsert_all(spark, f"{database}.chart_snapshot", monthly_batches(raw) or [raw], location)
