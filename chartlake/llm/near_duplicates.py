@@ -17,6 +17,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 #: Random numbers that order a bucket's members anew for each of its pivots.
 PIVOT_ORDERS = [int(n) for n in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 6)]
+#: Sizes of texts count as one class while they differ by less than this factor.
+CLASS_RATIO = 1.05
 
 
 def _described(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
@@ -35,15 +37,30 @@ def _described(docs: DataFrame, id_column: str, text_column: str, words: int) ->
     return map_batches(rows, over, f"doc_id {dict(rows.dtypes)['doc_id']}, node long, windows array<int>, keys array<long>")
 
 
-def similar_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of nodes whose windows have at least this Jaccard similarity.
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a, b`` whose windows have at least this Jaccard similarity."""
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    windows = stored(texts.select("node", "windows").join(wanted, "node", "left_semi"), "windows")
+    side = lambda name: windows.select(F.col("node").alias(name), F.col("windows").alias(f"windows_{name}"))
+    near = lambda x, y: x >= similarity * y
+    size_a, size_b = F.size("windows_a"), F.size("windows_b")
+    shared = F.size(F.array_intersect("windows_a", "windows_b"))
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(near(size_a, size_b) & near(size_b, size_a))
+        .where(near(shared, size_a + size_b - shared)).select("a", "b")
+    )
+
+
+def _ordered(a: str, b: str) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """Every text's buckets that hold others too: ``node, key, n, pivots``.
 
-    ``texts`` has one row for each ``node``. Nodes that agree in a band of
-    registers share a bucket. Each member is compared with the bucket's pivots,
-    one for each of ``PIVOT_ORDERS``: that is every pair in a small bucket, and
-    in a bucket of any size a fixed number of comparisons for each member. Near
-    copies meet in several buckets, each with other pivots, and need one match
-    to join their group.
+    Texts that agree in a band of registers share a bucket of ``n`` texts. Its
+    pivots are the members that come first in each of ``PIVOT_ORDERS``.
     """
     members = texts.where(F.size("windows") > 0).select("node", F.explode("keys").alias("key"))
     pivots = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in PIVOT_ORDERS]
@@ -52,24 +69,79 @@ def similar_pairs(texts: DataFrame, similarity: float) -> DataFrame:
         .select("key", "n", F.array_distinct(F.array(*(f"p{i}" for i in range(len(pivots))))).alias("pivots")),
         "buckets",
     )
-    n_members = members.count()
-    pairs = stored(
-        join_groups(members, buckets, ["key"], "n", n_members)
-        .select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
-        .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(),
-        "pairs",
+    return stored(join_groups(members, buckets, ["key"], "n", members.count()), "members")
+
+
+def pivot_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts and their buckets' pivots: a fixed number of comparisons for each member of a bucket."""
+    pairs = members.select("node", F.explode("pivots").alias("pivot")).where("node != pivot").select(*_ordered("node", "pivot"))
+    return _alike(stored(pairs.distinct(), "pairs"), texts, similarity)
+
+
+def _divided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of buckets that still hold several groups: ``node, component, apart``.
+
+    ``apart`` marks those outside the largest group of some bucket, so any two
+    texts of one bucket and different groups have at least one of them.
+    """
+    inside = stored(
+        members.where(F.col("n") > F.size("pivots") + 1).select("node", "key").join(labels, "node", "left")
+        .select("node", "key", F.coalesce("component", "node").alias("component")),
+        "inside",
+    )
+    shares = inside.groupBy("key", "component").agg(F.count("*").alias("n"))
+    buckets = stored(
+        shares.groupBy("key").agg(F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1").select("key", "n", "main"),
+        "divided",
     )
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    windows = stored(texts.select("node", "windows").join(wanted, "node", "left_semi"), "windows")
-    side = lambda name: windows.select(F.col("node").alias(name), F.col("windows").alias(f"windows_{name}"))
-    near = lambda x, y: x >= similarity * y
-    size_a, size_b = F.size("windows_a"), F.size("windows_b")
-    shared = F.size(F.array_intersect("windows_a", "windows_b"))
     return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(near(size_a, size_b) & near(size_b, size_a))
-        .where(near(shared, size_a + size_b - shared)).select("a", "b")
+        join_groups(inside, buckets, ["key"], "n", inside.count())
+        .groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("apart"))
+    )
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts that share a bucket and that the pivots left in different groups.
+
+    An exact similarity join. Each text's windows are ordered from rare to
+    common. Two texts alike enough share one near the start of both, and the
+    closer their sizes, the nearer. So the longer text looks up a prefix for each
+    class of sizes that the shorter may have, and common windows are rarely met.
+    """
+    open_texts = stored(texts.select("node", "windows").join(_divided(members, labels), "node"), "open-texts")
+    spread = open_texts.select("node", F.explode("windows").alias("window"))
+    counts = stored(spread.groupBy("window").agg(F.count("*").alias("n")), "window-counts")
+    n_windows = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ranked = (
+        join_groups(spread, counts, ["window"], "n", n_windows)
+        .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "window"))).getField("window").alias("ranked"))
+        .join(open_texts.select("node", "component", "apart"), "node").withColumn("size", F.size("ranked"))
+    )
+    ranked = stored(ranked, "ranked")
+
+    # Texts of sizes x and y are alike if they share at least this part of x + y; the last term absorbs rounding.
+    least_shared = lambda total: F.ceil(total * (similarity / (1 + similarity)) - 1e-6)
+    size_class = lambda size: F.floor(F.log(size) / np.log(CLASS_RATIO)).cast("int")
+
+    def prefix(rows: DataFrame, shared, name: str) -> DataFrame:
+        start = F.slice("ranked", 1, (F.col("size") - shared + 1).cast("int"))
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "apart", "size")]
+        return rows.select("class", *columns, F.posexplode(start).alias(f"at_{name}", "window"))
+
+    shortest = F.ceil(F.col("size") * similarity - 1e-6)
+    classes = ranked.withColumn("class", F.explode(F.sequence(size_class(shortest), size_class(F.col("size")))))
+    other = F.greatest(shortest, F.floor(F.pow(F.lit(CLASS_RATIO), F.col("class"))))
+    long = prefix(classes, least_shared(F.col("size") + other), "a")
+    short = prefix(ranked.withColumn("class", size_class(F.col("size"))), least_shared(2 * F.col("size")), "b")
+    possible = (
+        (F.col("component_a") != F.col("component_b")) & (F.col("size_a") >= F.col("size_b"))
+        & (F.least(F.expr("size_a - at_a"), F.expr("size_b - at_b")) >= least_shared(F.col("size_a") + F.col("size_b")))
+    )
+    met = long.where("apart_a").join(short, ["class", "window"]).where(possible).unionByName(
+        long.where("not apart_a").join(short.where("apart_b"), ["class", "window"]).where(possible)
     )
+    return _alike(stored(met.select(*_ordered("node_a", "node_b")).distinct(), "remaining-pairs"), texts, similarity)
 
 
 def near_duplicates(
@@ -86,6 +158,8 @@ def near_duplicates(
     Texts with the same words are one node from the start, so copies never meet
     as pairs. Candidates come from ProbMinHash signatures in 20 bands of 5
     registers: a pair at similarity 0.8 shares a bucket with probability 0.9996.
+    Members of a bucket are compared with its pivots first. Where that leaves
+    several groups in a bucket, an exact join finds the links between them.
 
     A text of fewer than ``words`` words is one window. Null, empty and wordless
     texts have the same (no) words and form one group. A null id is never a
@@ -96,8 +170,10 @@ def near_duplicates(
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     texts = rows.select("node", "windows", "keys").dropDuplicates(["node"])
     nodes = stored(nodes, "nodes")
-    links = stored(similar_pairs(texts, similarity), "links")
-    labels = connected_components(links, "a", "b")
+    members = bucket_members(texts)
+    links = stored(pivot_links(members, texts, similarity), "links")
+    more = stored(remaining_links(members, texts, connected_components(links, "a", "b"), similarity), "more-links")
+    labels = connected_components(links.union(more), "a", "b")
     nodes = stored(
         nodes.join(labels, "node", "left").select("node", "first_id", "copies", F.coalesce("component", "node").alias("component")), "labelled",
     )

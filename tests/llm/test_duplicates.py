@@ -7,7 +7,8 @@ import duckdb
 from pyspark.sql import functions as F
 
 from chartlake.llm.exact_duplicates import EXACT_DUPLICATES_SQL, exact_duplicates
-from chartlake.llm.near_duplicates import near_duplicates
+from chartlake.llm.near_duplicates import _described, bucket_members, near_duplicates, pivot_links, remaining_links
+from chartlake.operators.components import connected_components
 
 
 def test_exact_duplicates_match_the_statement(odd_docs, no_docs):
@@ -56,3 +57,23 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     assert {row.doc_id: row.group_id for row in found} == _brute_force(texts)
     assert all(row.kept == (row.doc_id == row.group_id) for row in found)
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_members_that_resemble_few_others_join_their_group(spark):
+    """Copies at about the threshold: most pairs are below it, and pivots alone leave links out."""
+    random.seed(8)
+    texts = {}
+    for family in range(4):
+        base = [f"w{random.randrange(3000)}" for _ in range(200)]
+        for copy in range(50):
+            words = list(base)
+            for place in random.sample(range(200), random.randint(2, 6)):
+                words[place] = f"new{random.randrange(10**6)}"
+            texts[50 * family + copy] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = _described(docs, "doc_id", "text", 5)
+    members = bucket_members(rows)
+    links = pivot_links(members, rows, 0.8)
+    labels = connected_components(links, "a", "b")
+    assert remaining_links(members, rows, labels, 0.8).count() > 0
+    assert {row.doc_id: row.group_id for row in near_duplicates(docs).collect()} == _brute_force(texts)
