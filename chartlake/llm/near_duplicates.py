@@ -144,6 +144,26 @@ def remaining_links(members: DataFrame, texts: DataFrame, labels: DataFrame, sim
     return _alike(stored(met.select(*_ordered("node_a", "node_b")).distinct(), "remaining-pairs"), texts, similarity)
 
 
+def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links between texts as links ``a, b`` between their groups."""
+    for end in ("a", "b"):
+        group = labels.select(F.col("node").alias(end), "component")
+        links = links.join(group, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return links.distinct()
+
+
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each part's ``group_id`` and ``group_size`` once the links between parts are followed."""
+    whole = connected_components(links, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    parts = parts.join(whole, "component", "left").withColumn("whole", F.coalesce("whole", "component"))
+    groups = stored(
+        parts.groupBy("whole").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"), F.count("*").alias("n_parts")), "wholes",
+    )
+    return join_groups(parts.select("component", "n_nodes", "whole"), groups, ["whole"], "n_parts", parts.count()).select(
+        "component", "n_nodes", "group_id", "group_size"
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     words: int = WINDOW_WORDS, similarity: float = SIMILARITY,
@@ -172,15 +192,14 @@ def near_duplicates(
     nodes = stored(nodes, "nodes")
     members = bucket_members(texts)
     links = stored(pivot_links(members, texts, similarity), "links")
-    more = stored(remaining_links(members, texts, connected_components(links, "a", "b"), similarity), "more-links")
-    labels = connected_components(links.union(more), "a", "b")
+    labels = connected_components(links, "a", "b")
+    more = stored(remaining_links(members, texts, labels, similarity), "more-links")
     nodes = stored(
         nodes.join(labels, "node", "left").select("node", "first_id", "copies", F.coalesce("component", "node").alias("component")), "labelled",
     )
-    groups = stored(
-        nodes.groupBy("component").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"), F.count("*").alias("n_nodes")), "groups",
-    )
-    n_nodes, n_rows = groups.agg(F.coalesce(F.sum("n_nodes"), F.lit(0)), F.coalesce(F.sum("group_size"), F.lit(0))).first()
+    parts = nodes.groupBy("component").agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"), F.count("*").alias("n_nodes"))
+    groups = stored(_merged(stored(parts, "parts"), _between(more, labels)), "groups")
+    n_nodes, n_rows = nodes.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
     grouped = join_groups(nodes.select("node", "copies", "component"), groups, ["component"], "n_nodes", n_nodes)
     answers = stored(grouped.select("node", "copies", "group_id", "group_size"), "answers")
     return join_groups(rows.select("doc_id", "node"), answers, ["node"], "copies", n_rows).select(
