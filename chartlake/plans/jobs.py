@@ -124,14 +124,17 @@ def _long(df: DataFrame, analysis: str, item, value, rank=None) -> DataFrame:
 
 
 def report_summary(report: SalesReport) -> DataFrame:
-    """The report's analyses as one long table ``analysis, rank, item, value``.
+    """All parts of the report as one long table ``analysis, rank, item, value``.
 
     Rankings keep their order in ``rank``; the per-row results (regional
     contrast, null mask) are summarized as counts per label pair and per
-    column so the summary stays small whatever the input size.
+    column so the summary stays small whatever the input size. The schema has
+    one row per column (``name: type``), the preview one JSON object per row.
     """
     p = report.parts
     pieces = [
+        _long(p["schema"], "schema", F.concat_ws(": ", "column_name", "data_type"), F.lit(None), F.col("position")),
+        _long(p["preview"], "preview", F.to_json(F.struct("*")), F.lit(None)),
         _long(p["best_seller"], "best_seller", F.col("title"), F.col("total_sales"), F.lit(1)),
         _long(p["best_year"], "best_year", F.col("year"), F.col("total_sales"), F.lit(1)),
         _long(p["sales_by_year"], "sales_by_year", F.col("year"), F.col("total_sales")),

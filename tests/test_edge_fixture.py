@@ -1,5 +1,6 @@
 """The edge fixture: nulls, ties, spelling variants and a quoted comma."""
 
+import json
 import math
 
 import pytest
@@ -92,6 +93,10 @@ def test_report_summary_long_table(raw):
     by = {}
     for r in rows:
         by.setdefault(r.analysis, []).append((r.rank, r.item, r.value))
+    assert set(by) == set(report.parts) - {"null_mask"} | {"null_cells"}
+    assert [item for _, item, _ in sorted(by["schema"])] == [f"{name}: {kind}" for name, kind in raw.dtypes]
+    titles = {row.title for row in raw.select("title").collect()}
+    assert len(by["preview"]) == 5 and {json.loads(item).get("title") for _, item, _ in by["preview"]} <= titles
     assert by["best_seller"] == [(1, "Amber Road", 10.0)]
     assert by["best_year"] == [(1, "2013", 14.0)]
     assert sorted(by["sales_by_year"], key=lambda x: (x[1] is not None, x[1])) == [
