@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamp text with microseconds, so landed times survive a CSV round trip.
@@ -30,6 +31,57 @@ def guard_missing(fn, path: str):
         raise
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line that is not blank: ``file, header``."""
+    return (
+        lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+        .withColumn("nth", F.monotonically_increasing_id()).where("at = 0 and trim(value) <> ''")
+        .groupBy("file").agg(F.min_by("value", "nth").alias("header"))
+    )
+
+
+def _with_types(df: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest type that all its values have; one pass."""
+    dated = r"^\d{4}-\d{2}-\d{2}"
+    shapes = {"int": None, "bigint": None, "double": None, "date": dated + "$", "timestamp": dated, "boolean": None}
+
+    def fits(name: str, kind: str):
+        value = F.col(f"`{name}`")
+        right = value.try_cast(kind).isNotNull()
+        if shapes[kind]:
+            right &= value.rlike(shapes[kind])
+        return F.count("*") == F.count(F.when(value.isNull() | right, 1))
+
+    # Columns are told by position, as names may hold any character.
+    checks = [F.array(F.count(f"`{name}`") > 0, *(fits(name, kind) for kind in shapes)) for name in df.columns]
+    found = df.agg(F.array(*checks).alias("found")).first()["found"]
+    kinds = [next((k for k, fit in zip(shapes, fitting) if fit and used), "string") for used, *fitting in found]
+    return df.select(*(F.col(f"`{name}`").cast(kind).alias(name) for name, kind in zip(df.columns, kinds)))
+
+
+def _bound_by_name(reader, path: str | list[str], headers: DataFrame, escape: str) -> DataFrame:
+    """Read files of differing headers once, each row's fields bound by its own file's header.
+
+    The columns are those of the most common header, then the others' further
+    ones. Names are compared without case and surrounding spaces.
+    """
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0]
+    fields = [f"c{i}" for i in range(width)]
+    text = ", ".join(f"{name} string" for name in fields)
+    parsed = F.from_csv("header", text, {"escape": escape})
+    headers = headers.select("file", F.transform(F.array(*(parsed[name] for name in fields)), lambda name: F.trim(name)).alias("names"))
+    spelled: dict[str, str] = {}
+    for row in headers.groupBy("names").count().orderBy(F.desc("count"), "names").collect():
+        for name in row["names"]:
+            if name:
+                spelled.setdefault(name.lower(), name)
+
+    rows = reader.schema(text).csv(path).select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    known = headers.select("file", F.transform("names", F.lower).alias("names"))
+    place = lambda key: F.array_position("names", F.lit(key)).cast("int") - 1
+    return rows.join(known, "file").select(*(F.get("fields", place(key)).alias(name) for key, name in spelled.items()))
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -44,9 +96,10 @@ def read_csv(
     read by many tasks. ``multiline=True``: quoted fields may hold line breaks
     and doubled quotes; each file is then read whole by one task.
 
-    Without ``schema`` types are inferred over the whole input (one extra
-    pass). With one, the header is checked against it instead of silently
-    binding reordered columns by position. A missing path raises
+    Without ``schema`` types are inferred over the whole input, and files may
+    order, spell or choose their columns differently: each binds by its own
+    header, and a column that a file lacks is null in its rows. With a schema,
+    every header is checked against it. A missing path raises
     ``FileNotFoundError`` either way.
     """
     reader = spark.read.option("header", True)
@@ -54,12 +107,16 @@ def read_csv(
         reader = reader.option("multiLine", True).option("escape", '"')
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
     shown = path if isinstance(path, str) else ", ".join(path)
-    return guard_missing(lambda: reader.csv(path), shown)
+    if schema is not None:
+        return guard_missing(lambda: reader.schema(schema).option("enforceSchema", False).csv(path), shown)
+    names = {"pathGlobFilter": glob} if glob else {}
+    lines = guard_missing(lambda: spark.read.options(**names).text(path), shown)
+    if len(lines.inputFiles()) > 1:
+        headers = _first_lines(lines)
+        if headers.select("header").distinct().limit(2).count() > 1:
+            return _with_types(_bound_by_name(reader, path, headers, '"' if multiline else "\\"))
+    return reader.option("inferSchema", True).csv(path)
 
 
 def discover_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

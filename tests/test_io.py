@@ -1,12 +1,14 @@
 """Round trips, partitioned tables and their pruning."""
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.plans import jobs
 from chartlake.schema import CHART_ROWS_SCHEMA
-from chartlake.sources.csv_files import read_csv_lossless, write_csv
+from chartlake.sources.csv_files import read_csv, read_csv_lossless, write_csv
 from chartlake.sources.tables import read_partition, write_table
 
 
@@ -74,3 +76,24 @@ def test_lossless_reader_checks_header(spark, scratch_dir):
     raw = odd_rows(spark)
     jobs.export_prepared(raw, f"{scratch_dir}/e", lossless=True)
     assert read_csv_lossless(spark, f"{scratch_dir}/e", jobs.PREPARED_SCHEMA).count() == raw.count()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_files_bind_by_their_own_header(spark, scratch_dir, multiline):
+    folder = Path(scratch_dir) / "mixed headers"
+    folder.mkdir()
+    # Invented files: two orders of columns, another spelling, a column missing, one more and an empty file.
+    (folder / "a.csv").write_text("title,sold,day,note\nOne,1.5,2011-03-07,\n")
+    (folder / "b.csv").write_text("title,sold,day,note\nTwo,,2012-03-07,\n")
+    (folder / "c 1%.csv").write_text('day, Sold ,"TITLE",rank\n2013-03-07,2,"Three, again",7\n,3,Four,8\n')
+    (folder / "d.csv").write_text("sold,title\n4,Five\n")
+    (folder / "e.csv").write_text("")
+    read = read_csv(spark, str(folder), multiline=multiline)
+    assert read.dtypes == [("title", "string"), ("sold", "double"), ("day", "date"), ("note", "string"), ("rank", "int")]
+    assert sorted(map(tuple, read.collect())) == [
+        ("Five", 4.0, None, None, None),
+        ("Four", 3.0, None, None, 8),
+        ("One", 1.5, dt.date(2011, 3, 7), None, None),
+        ("Three, again", 2.0, dt.date(2013, 3, 7), None, 7),
+        ("Two", None, dt.date(2012, 3, 7), None, None),
+    ]
