@@ -1,12 +1,12 @@
-"""ProbMinHash signatures: samples of weighted word windows that agree as often as texts are alike.
-
-Every window of a text sends arrivals of a Poisson process whose rate is the
-window's weight; each arrival falls on a random register, and a register keeps
-the window that arrived first. All random numbers come from the window's own
-hash, so equal windows behave alike in every text, and two texts agree in a
-register with their probability Jaccard similarity. A window stops once its
-next arrival would be later than all registers of its text, so most windows
-stop after one.
+"""ProbMinHash signatures: samples of word windows that agree as often as texts are alike.
+
+Every distinct window of a text sends arrivals of a Poisson process; each
+arrival falls on a random register, and a register keeps the window that
+arrived first. All random numbers come from the window's own hash, so equal
+windows behave alike in every text. All windows have the same rate, however
+often they occur, so two texts agree in a register with the Jaccard similarity
+of their sets of windows. A window stops once its next arrival would be later
+than all registers of its text, so most windows stop after one.
 """
 
 from __future__ import annotations
@@ -22,14 +22,13 @@ from chartlake.llm.words import ASCII_LOWER, LETTERS_DIGITS, mix, run_hashes, ru
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def distinct(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct values of each text, ascending within it, with their text and count."""
+def distinct(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of each text, ascending within it, with their text."""
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    return hashes[first], text[first], np.diff(np.r_[first, len(hashes)])
+    return hashes[new], text[new]
 
 
 def word_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -49,7 +48,7 @@ def word_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return np.r_[found, whole], np.r_[words.text[first], short], digests
 
 
-def signatures(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
+def signatures(hashes: np.ndarray, text: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
     """One row of registers for each text; zeros for a text without windows. Windows must be distinct within a text."""
     time = np.full((n_texts, registers), np.inf)
     kept = np.zeros((n_texts, registers), np.uint64)
@@ -57,13 +56,13 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, n_texts
     while len(hashes):
         seed += _STEP
         draw = mix(seed)
-        arrival = arrival - np.log(((draw >> np.uint64(11)).astype(float) + 1) * 2.0**-53) / weight
+        arrival = arrival - np.log(((draw >> np.uint64(11)).astype(float) + 1) * 2.0**-53)
         slot = text * registers + (mix(draw) >> np.uint64(32)).astype(np.int64) % registers
         np.minimum.at(time.reshape(-1), slot, arrival)
         won = arrival == time.reshape(-1)[slot]
         kept.reshape(-1)[slot[won]] = hashes[won]
         going = arrival < time.max(axis=1)[text]
-        hashes, text, weight, arrival, seed = (a[going] for a in (hashes, text, weight, arrival, seed))
+        hashes, text, arrival, seed = (a[going] for a in (hashes, text, arrival, seed))
     return kept
 
 
@@ -90,9 +89,8 @@ def describe(texts: pa.Array, size: int, bands: int, rows: int) -> Described:
     digests, sets, keys = [], [], [np.zeros((0, bands), np.uint64)]
     for _, _, data, offsets in text_slices(texts):
         hashes, text, found = word_windows(data, offsets, size)
-        hashes, text, times = distinct(hashes, text)
-        # Repeated windows weigh more, but a text's many-fold line must not outweigh all else.
-        kept = signatures(hashes, text, 1 + np.log(times), len(found), bands * rows)
+        hashes, text = distinct(hashes, text)
+        kept = signatures(hashes, text, len(found), bands * rows)
         digests += found
         ends = np.searchsorted(text, np.arange(len(found) + 1))
         short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)

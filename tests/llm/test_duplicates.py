@@ -77,3 +77,18 @@ def test_members_that_resemble_few_others_join_their_group(spark):
     labels = connected_components(links, "a", "b")
     assert remaining_links(members, rows, labels, 0.8).count() > 0
     assert {row.doc_id: row.group_id for row in near_duplicates(docs).collect()} == _brute_force(texts)
+
+
+def test_articles_with_their_own_repeated_lines_are_linked(spark):
+    """One article on two sites, each of which repeats a line of its own: 90 of 112 windows are shared."""
+    random.seed(12)
+    texts = {}
+    for article in range(40):
+        shared = [f"w{random.randrange(10**6)}" for _ in range(94)]
+        for site in range(2):
+            line = [f"menu{random.randrange(10**6)}" for _ in range(7)]
+            texts[2 * article + site] = " ".join(shared + 20 * line)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = _brute_force(texts)
+    assert len(set(expected.values())) == 40
+    assert {row.doc_id: row.group_id for row in near_duplicates(docs).collect()} == expected
