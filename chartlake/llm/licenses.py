@@ -3,12 +3,14 @@
 The similarity join is exact. Template words are ordered by how often the whole
 corpus uses them, rarest first. A block of text that holds enough of a
 template's words must hold one of its first few (the prefix), so only the
-surroundings of these rare words are compared word by word.
+surroundings of these rare words are looked at. Of these, blocks with too few
+words from some position of the order on are discarded before the comparison.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,18 +43,28 @@ TEMPLATES = [
 CONTAINMENT = 0.8
 
 
+#: Candidate blocks that are compared at once, which bounds the memory for texts full of notices.
+BLOCKS_AT_ONCE = 1 << 14
+
+
 @dataclass
 class Template:
-    """A notice's distinct words as vocabulary numbers, rarest first, and the longest block to hold them."""
+    """A notice's distinct words, rarest first, and the longest block to hold them.
+
+    ``order`` gives each vocabulary word's position among them, or -1; its last
+    entry stands for all other words.
+    """
 
     label: str
-    words: list[int]
+    order: np.ndarray
+    n_words: int
     needed: int
     span: int
 
     @property
-    def prefix(self) -> list[int]:
-        return self.words[: len(self.words) - self.needed + 1]
+    def prefix(self) -> int:
+        """A block with enough of the words holds one of this many first ones."""
+        return self.n_words - self.needed + 1
 
 
 def _vocabulary(templates: list[tuple[str, str]]) -> np.ndarray:
@@ -90,59 +102,80 @@ def ordered_templates(templates: list[tuple[str, str]], counts: np.ndarray, cont
     for label, text in templates:
         hashes = np.array([hash_word(word) for word in text.split()], np.uint64)
         words = sorted(set(_numbers(vocabulary, hashes).tolist()), key=lambda word: (counts[word], word))
-        found.append(Template(label, words, math.ceil(containment * len(words) - 1e-9), math.ceil(len(hashes) / containment)))
+        order = np.full(len(vocabulary) + 1, -1, np.int16)
+        order[words] = np.arange(len(words))
+        found.append(Template(label, order, len(words), math.ceil(containment * len(words) - 1e-9), math.ceil(len(hashes) / containment)))
     return found
 
 
-def best_block(numbers: np.ndarray, at: int, template: Template) -> float:
-    """The largest share of the template's words in any block of its span that holds position ``at``."""
-    wanted, best = set(template.words), 0
-    first = max(0, at - template.span + 1)
-    near = numbers[first : at + template.span].tolist()
-    for start in range(at - first + 1):
-        if near[start] in wanted:
-            best = max(best, len(wanted.intersection(near[start : start + template.span])))
-    return best / len(wanted)
-
+def matching_blocks(numbers: np.ndarray, text: np.ndarray, template: Template) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every block that holds enough of the template's words: its first word, length and share of them.
 
-def license_scan(
+    A block begins with one of the template's words. From each such word on, it
+    is the shortest one with as many different ones as the span holds.
+    """
+    order = template.order[numbers]
+    rare = np.flatnonzero((order >= 0) & (order < template.prefix))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    starts = np.flatnonzero(order >= 0) if len(rare) else rare
+    following = np.r_[rare, len(order) + template.span][np.searchsorted(rare, starts)]
+    starts = starts[following - starts < template.span]
+    for k in range(0, len(starts), BLOCKS_AT_ONCE):
+        first = starts[k : k + BLOCKS_AT_ONCE]
+        at = np.minimum(first[:, None] + np.arange(template.span), len(order) - 1)
+        near = np.where(text[at] == text[first][:, None], order[at], -1)
+        # Without the first words in the order, the others must still make up the number needed.
+        for position in range(template.prefix):
+            enough = (near >= position).sum(axis=1) >= template.needed - position
+            first, near = first[enough], near[enough]
+        held, length = np.zeros(len(first), np.int64), np.ones(len(first), np.int64)
+        for position in range(template.n_words):
+            same = near == position
+            held += same.any(axis=1)
+            length = np.maximum(length, same.argmax(axis=1) + 1)
+        enough = held >= template.needed
+        found.append((first[enough], length[enough], held[enough] / template.n_words))
+    first, length, share = (np.concatenate(part) for part in zip(*found))
+    return first, length, share
+
+
+def _per_text(text: np.ndarray, n_texts: int, columns: dict[str, pa.Array]) -> pa.ListArray:
+    """Each text's entries as a list of structs, in their order."""
+    order = np.argsort(text, kind="stable")
+    ends = np.r_[0, np.cumsum(np.bincount(text, minlength=n_texts))].astype(np.int32)
+    entries = pa.StructArray.from_arrays([column.take(pa.array(order)) for column in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(ends), entries)
+
+
+def license_blocks(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES,
     templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT,
 ) -> DataFrame:
-    """Find license notices in every whole text.
-
-    Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels,
-    labels, score``: the number of words, the number of places where a phrase
-    stands with the first and last of them, the labels by phrases alone and by
-    phrases or templates, and the best share of a template's words that one
-    block holds (1 where a phrase stands). A template gives its label when a
-    block holds ``containment`` of its distinct words; a block is any stretch of
-    up to the template's length divided by ``containment``.
-
-    Null and empty texts have no words and no labels. Each row is judged alone,
-    so repeated rows give repeated results.
+    """Find all places of every text that hold a phrase or resemble a template.
+
+    Returns ``doc_id, n_words, phrases, blocks`` for every row. ``phrases`` lists
+    the ``label`` and ``first_word`` of each phrase that stands in the text.
+    ``blocks`` lists the blocks that hold at least ``containment`` of a template's
+    distinct words: the ``template`` (its place in ``templates``) and its
+    ``label``, the ``first_word``, the ``length`` in words and the ``share`` of
+    the template's words. A block is a stretch of up to the template's length
+    divided by ``containment``; there is one for each word that can begin it.
+
+    Null and empty texts have no words and empty lists. Each row is judged
+    alone, so repeated rows give repeated results.
     """
     ordered = ordered_templates(templates, word_counts(docs, templates, text_column), containment)
     vocabulary = _vocabulary(templates)
-    by_word: dict[int, list[Template]] = {}
-    for template in ordered:
-        for word in template.prefix:
-            by_word.setdefault(word, []).append(template)
-    rare = np.zeros(len(vocabulary) + 1, bool)
-    rare[list(by_word)] = True
     sequences = [(label, [np.uint64(hash_word(word)) for word in phrase.split()]) for phrase, label in phrases.items()]
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
-    def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = []
-        for _, _, data, offsets in text_slices(batch.column(1)):
+    def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for begin, end, data, offsets in text_slices(batch.column(1)):
             data = ASCII_LOWER[data]
             words = runs(data, offsets, LETTERS_DIGITS)
             hashes, n_texts = run_hashes(data, words, LETTERS_DIGITS), len(offsets) - 1
             start = np.searchsorted(words.text, np.arange(n_texts + 1))
-            places: list[list[int]] = [[] for _ in range(n_texts)]
-            base: list[set[str]] = [set() for _ in range(n_texts)]
+            places, names = [np.zeros(0, np.int64)], []
             for label, sequence in sequences:
                 n = len(hashes) - len(sequence) + 1
                 if n <= 0:
@@ -150,36 +183,50 @@ def license_scan(
                 same = words.text[:n] == words.text[len(sequence) - 1 :]
                 for k, word in enumerate(sequence):
                     same &= hashes[k : k + n] == word
-                for at in np.flatnonzero(same).tolist():
-                    text = int(words.text[at])
-                    places[text].append(at - int(start[text]))
-                    base[text].add(label)
-            labels, score = [set(found) for found in base], [float(bool(found)) for found in base]
+                places.append(np.flatnonzero(same))
+                names += [label] * len(places[-1])
+            at = np.concatenate(places)
+            named = _per_text(words.text[at], n_texts, {"label": pa.array(names, pa.string()), "first_word": pa.array(at - start[words.text[at]])})
             numbers = _numbers(vocabulary, hashes)
-            for at in np.flatnonzero(rare[numbers]).tolist():
-                text = int(words.text[at])
-                inside = numbers[start[text] : start[text + 1]]
-                for template in by_word[int(numbers[at])]:
-                    if template.label in labels[text] or len(inside) < template.needed:
-                        continue
-                    share = best_block(inside, at - int(start[text]), template)
-                    score[text] = max(score[text], share)
-                    if share * len(template.words) >= template.needed - 1e-9:
-                        labels[text].add(template.label)
-            for text in range(n_texts):
-                found = places[text]
-                out.append((
-                    int(start[text + 1] - start[text]), len(found), min(found, default=None), max(found, default=None),
-                    ",".join(sorted(base[text])), ",".join(sorted(labels[text])), score[text],
-                ))
-        types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
-        columns = [pa.array(list(column), kind) for column, kind in zip(zip(*out) if out else [[]] * 7, types)]
-        return pa.record_batch([batch.column(0), *columns], ["doc_id", *names])
-
-    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+            found = [matching_blocks(numbers, words.text, template) for template in ordered]
+            which = np.repeat(np.arange(len(found)), [len(first) for first, _, _ in found])
+            at, length, share = (np.concatenate([np.zeros(0, kind), *part]) for kind, part in zip((int, int, float), zip(*found)))
+            blocks = _per_text(words.text[at], n_texts, {
+                "template": pa.array(which.astype(np.int32)), "label": pa.array([ordered[k].label for k in which], pa.string()),
+                "first_word": pa.array(at - start[words.text[at]]), "length": pa.array(length), "share": pa.array(share),
+            })
+            yield pa.record_batch([batch.column(0)[begin:end], pa.array(np.diff(start)), named, blocks], ["doc_id", "n_words", "phrases", "blocks"])
+
+    phrase = "label: string, first_word: long"
+    block = "template: int, label: string, first_word: long, length: long, share: double"
+    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, n_words long, phrases array<struct<{phrase}>>, blocks array<struct<{block}>>"
     return map_batches(rows, scan, schema)
 
 
+def license_scan(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES,
+    templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT,
+) -> DataFrame:
+    """Sum up the license notices of every whole text.
+
+    Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels,
+    labels, score``: the number of words, the number of places where a phrase
+    stands with the first and last of them, the labels by phrases alone and by
+    phrases or templates, and the best share of a template's words among the
+    text's matching blocks (1 where a phrase stands, 0 without either). See
+    ``license_blocks`` for the blocks themselves and for odd rows.
+    """
+    found = license_blocks(docs, id_column, text_column, phrases, templates, containment)
+    joined = lambda names: F.array_join(F.array_sort(names), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"), F.array_max("phrases.first_word").alias("last_word"),
+        joined(F.array_distinct("phrases.label")).alias("base_labels"),
+        joined(F.array_union("phrases.label", "blocks.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.share"), F.lit(0.0))).alias("score"),
+    )
+
+
 def license_scan_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents."""
     return license_scan(documents(spark, tables_dir))

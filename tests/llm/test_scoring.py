@@ -89,3 +89,20 @@ def test_licenses_by_phrase_and_template(spark, odd_docs, no_docs):
     assert (found[2].base_labels, found[2].labels) == ("", "gpl-3")
     assert (found[3].labels, found[4].n_words, found[4].first_word) == ("", 0, None)
     assert licenses.license_scan(odd_docs).count() == odd_docs.count() and licenses.license_scan(no_docs).count() == 0
+
+
+def test_every_license_block_is_found(spark):
+    """The first notice lacks a word; the second, far behind it, is whole."""
+    notice = "this work is licensed under the gnu general public license version 3"
+    text = f"{notice.removeprefix('this ')} {'river ' * 50}{notice}"
+    docs = spark.createDataFrame([(1, text), (2, "river"), (1, text)], "doc_id long, text string")
+    template = set(notice.split())
+    words, expected = text.split(), []
+    for first in range(len(words)):
+        held = [len(template & set(words[first : first + n])) for n in range(1, 16)]
+        if words[first] in template and max(held) >= 10:
+            expected.append((0, "gpl-3", first, held.index(max(held)) + 1, max(held) / 12))
+    assert {block[2] for block in expected} >= {0, 61}
+    rows = licenses.license_blocks(docs, templates=[("gpl-3", notice)]).collect()
+    assert [[tuple(block) for block in row.blocks] for row in sorted(rows, key=lambda row: row.doc_id)] == [expected, expected, []]
+    assert {(row.doc_id, row.labels, row.score) for row in licenses.license_scan(docs).collect()} == {(1, "gpl-3", 1.0), (2, "", 0.0)}
