@@ -10,6 +10,7 @@ words from some position of the order on are discarded before the comparison.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,17 +29,18 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: The wording by which authors put a work under a license, as the licenses' own texts recommend it.
+#: The wording by which authors put a work under a license, as the licenses' own texts recommend it. Each comes with a
+#: pattern of the words that tell this license from others with nearly the same notice: its name, version or conditions.
 TEMPLATES = [
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("apache-2", "licensed under the apache license version 2 0", r"\bapache (software )?(license )?(version )?2\b"),
+    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0", r"\bapache org licenses license 2\b"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ""),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", r"\battribution\b(?! (non ?commercial|share ?alike|no ?deriv))"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", r"\bnon ?commercial\b"),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", r"\bgnu general public license (((?!version )\w+ )*version )?3\b"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", r"\bgnu general public license\b"),
+    ("mit", "released under the mit license", r"\bmit\b"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", r"\bassociated documentation\b"),
 ]
 CONTAINMENT = 0.8
 
@@ -52,10 +54,12 @@ class Template:
     """A notice's distinct words, rarest first, and the longest block to hold them.
 
     ``order`` gives each vocabulary word's position among them, or -1; its last
-    entry stands for all other words.
+    entry stands for all other words. ``own_words`` must stand in a block before
+    it gives the label.
     """
 
     label: str
+    own_words: re.Pattern
     order: np.ndarray
     n_words: int
     needed: int
@@ -67,8 +71,8 @@ class Template:
         return self.n_words - self.needed + 1
 
 
-def _vocabulary(templates: list[tuple[str, str]]) -> np.ndarray:
-    return np.array(sorted({hash_word(word) for _, text in templates for word in text.split()}), np.uint64)
+def _vocabulary(templates: list[tuple[str, str, str]]) -> np.ndarray:
+    return np.array(sorted({hash_word(word) for _, text, _ in templates for word in text.split()}), np.uint64)
 
 
 def _numbers(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -77,7 +81,7 @@ def _numbers(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, -1)
 
 
-def word_counts(docs: DataFrame, templates: list[tuple[str, str]], text_column: str = "text") -> np.ndarray:
+def word_counts(docs: DataFrame, templates: list[tuple[str, str, str]], text_column: str = "text") -> np.ndarray:
     """How often all texts together use each template word, in vocabulary order."""
     vocabulary = _vocabulary(templates)
 
@@ -96,15 +100,15 @@ def word_counts(docs: DataFrame, templates: list[tuple[str, str]], text_column:
     return total
 
 
-def ordered_templates(templates: list[tuple[str, str]], counts: np.ndarray, containment: float) -> list[Template]:
+def ordered_templates(templates: list[tuple[str, str, str]], counts: np.ndarray, containment: float) -> list[Template]:
     vocabulary = _vocabulary(templates)
     found = []
-    for label, text in templates:
+    for label, text, own_words in templates:
         hashes = np.array([hash_word(word) for word in text.split()], np.uint64)
         words = sorted(set(_numbers(vocabulary, hashes).tolist()), key=lambda word: (counts[word], word))
         order = np.full(len(vocabulary) + 1, -1, np.int16)
         order[words] = np.arange(len(words))
-        found.append(Template(label, order, len(words), math.ceil(containment * len(words) - 1e-9), math.ceil(len(hashes) / containment)))
+        found.append(Template(label, re.compile(own_words), order, len(words), math.ceil(containment * len(words) - 1e-9), math.ceil(len(hashes) / containment)))
     return found
 
 
@@ -149,7 +153,7 @@ def _per_text(text: np.ndarray, n_texts: int, columns: dict[str, pa.Array]) -> p
 
 def license_blocks(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES,
-    templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT,
+    templates: list[tuple[str, str, str]] = TEMPLATES, containment: float = CONTAINMENT,
 ) -> DataFrame:
     """Find all places of every text that hold a phrase or resemble a template.
 
@@ -157,8 +161,10 @@ def license_blocks(
     the ``label`` and ``first_word`` of each phrase that stands in the text.
     ``blocks`` lists the blocks that hold at least ``containment`` of a template's
     distinct words: the ``template`` (its place in ``templates``) and its
-    ``label``, the ``first_word``, the ``length`` in words and the ``share`` of
-    the template's words. A block is a stretch of up to the template's length
+    ``label``, the ``first_word``, the ``length`` in words, the ``share`` of the
+    template's words, and whether the license is ``named``: notices of different
+    licenses may differ in one word, so the template's pattern must match the
+    block's words (in lower case, with single spaces) too. A block is a stretch of up to the template's length
     divided by ``containment``; there is one for each word that can begin it.
 
     Null and empty texts have no words and empty lists. Each row is judged
@@ -186,35 +192,39 @@ def license_blocks(
                 places.append(np.flatnonzero(same))
                 names += [label] * len(places[-1])
             at = np.concatenate(places)
-            named = _per_text(words.text[at], n_texts, {"label": pa.array(names, pa.string()), "first_word": pa.array(at - start[words.text[at]])})
+            phrased = _per_text(words.text[at], n_texts, {"label": pa.array(names, pa.string()), "first_word": pa.array(at - start[words.text[at]])})
             numbers = _numbers(vocabulary, hashes)
             found = [matching_blocks(numbers, words.text, template) for template in ordered]
             which = np.repeat(np.arange(len(found)), [len(first) for first, _, _ in found])
             at, length, share = (np.concatenate([np.zeros(0, kind), *part]) for kind, part in zip((int, int, float), zip(*found)))
+            spoken = [
+                " ".join(data[words.start[k] : words.end[k]].tobytes().decode() for k in range(first, first + n)) for first, n in zip(at.tolist(), length.tolist())
+            ]
+            named = [ordered[k].own_words.search(block) is not None for k, block in zip(which, spoken)]
             blocks = _per_text(words.text[at], n_texts, {
                 "template": pa.array(which.astype(np.int32)), "label": pa.array([ordered[k].label for k in which], pa.string()),
-                "first_word": pa.array(at - start[words.text[at]]), "length": pa.array(length), "share": pa.array(share),
+                "first_word": pa.array(at - start[words.text[at]]), "length": pa.array(length), "share": pa.array(share), "named": pa.array(named, pa.bool_()),
             })
-            yield pa.record_batch([batch.column(0)[begin:end], pa.array(np.diff(start)), named, blocks], ["doc_id", "n_words", "phrases", "blocks"])
+            yield pa.record_batch([batch.column(0)[begin:end], pa.array(np.diff(start)), phrased, blocks], ["doc_id", "n_words", "phrases", "blocks"])
 
     phrase = "label: string, first_word: long"
-    block = "template: int, label: string, first_word: long, length: long, share: double"
+    block = "template: int, label: string, first_word: long, length: long, share: double, named: boolean"
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, n_words long, phrases array<struct<{phrase}>>, blocks array<struct<{block}>>"
     return map_batches(rows, scan, schema)
 
 
 def license_scan(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES,
-    templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT,
+    templates: list[tuple[str, str, str]] = TEMPLATES, containment: float = CONTAINMENT,
 ) -> DataFrame:
     """Sum up the license notices of every whole text.
 
     Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score``: the number of words, the number of places where a phrase
     stands with the first and last of them, the labels by phrases alone and by
-    phrases or templates, and the best share of a template's words among the
-    text's matching blocks (1 where a phrase stands, 0 without either). See
-    ``license_blocks`` for the blocks themselves and for odd rows.
+    phrases or by blocks that name their license, and the best share of a
+    template's words among the text's matching blocks (1 where a phrase stands,
+    0 without either). See ``license_blocks`` for the blocks and for odd rows.
     """
     found = license_blocks(docs, id_column, text_column, phrases, templates, containment)
     joined = lambda names: F.array_join(F.array_sort(names), ",")
@@ -222,7 +232,7 @@ def license_scan(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.first_word").alias("first_word"), F.array_max("phrases.first_word").alias("last_word"),
         joined(F.array_distinct("phrases.label")).alias("base_labels"),
-        joined(F.array_union("phrases.label", "blocks.label")).alias("labels"),
+        joined(F.array_union("phrases.label", F.filter("blocks", lambda block: block["named"])["label"])).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.share"), F.lit(0.0))).alias("score"),
     )
 

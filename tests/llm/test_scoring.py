@@ -101,8 +101,23 @@ def test_every_license_block_is_found(spark):
     for first in range(len(words)):
         held = [len(template & set(words[first : first + n])) for n in range(1, 16)]
         if words[first] in template and max(held) >= 10:
-            expected.append((0, "gpl-3", first, held.index(max(held)) + 1, max(held) / 12))
+            expected.append((0, "gpl-3", first, held.index(max(held)) + 1, max(held) / 12, True))
     assert {block[2] for block in expected} >= {0, 61}
-    rows = licenses.license_blocks(docs, templates=[("gpl-3", notice)]).collect()
+    rows = licenses.license_blocks(docs, templates=[("gpl-3", notice, "version 3")]).collect()
     assert [[tuple(block) for block in row.blocks] for row in sorted(rows, key=lambda row: row.doc_id)] == [expected, expected, []]
     assert {(row.doc_id, row.labels, row.score) for row in licenses.license_scan(docs).collect()} == {(1, "gpl-3", 1.0), (2, "", 0.0)}
+
+
+def test_nearly_equal_notices_of_other_licenses(spark):
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    labels = {
+        "released under the GPL license": "", "released under the Apache license": "", "Released under the MIT license": "mit",
+        by.format(""): "cc-by", by.format("-NonCommercial"): "cc-by-nc", by.format("-ShareAlike"): "",
+        "This work is licensed under the GNU General Public License version 2": "",
+        "This work is licensed under the GNU General Public License, version 2. See page 3": "",
+        "This work is licensed under the GNU General Public License, version 3": "gpl-3",
+        "Licensed under the Apache License, Version 1.0": "", "Licensed under the Apache License 2.0": "apache-2",
+    }
+    docs = spark.createDataFrame(list(enumerate(labels)), "doc_id long, text string")
+    found = {row.doc_id: row.labels for row in licenses.license_scan(docs).collect()}
+    assert {text: found[k] for k, text in enumerate(labels)} == labels
