@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what the one before kept. All but the last return documents
-with the columns they came with. Rows are told apart by ``doc_id``: rows that
-share an id share its fate when duplicates are removed.
+with the columns they came with. Where duplicates are removed, exactly one row
+of each group stays, also if rows repeat an id or have none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.exact_duplicates import exact_duplicates
@@ -18,8 +20,16 @@ from chartlake.llm.private_spans import redact
 from chartlake.llm.tables import documents, labels, stored
 
 
-def _without_dropped(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    return docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _one_of_each(docs: DataFrame, duplicates: Callable[..., DataFrame], rank: Column) -> DataFrame:
+    """Keep the one row of each group that ``duplicates`` chooses by ``rank``, then by id.
+
+    Rows get a number of their own, stored with them, since ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(rank.alias("rank"), F.col("doc_id").alias("id"), F.col("row_number").alias("row"))
+    judged = duplicates(rows.select(key.alias("key"), "text"), id_column="key")
+    dropped = judged.where("not kept").select(F.col("doc_id.row").alias("row_number"))
+    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +38,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without_dropped(docs, exact_duplicates(docs))
+    """Keep one document of each group of equal texts, the one with the largest id."""
+    return _one_of_each(docs, exact_duplicates, F.col("doc_id").isNotNull())
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-equal texts."""
-    return _without_dropped(docs, near_duplicates(docs))
+    """Keep one document of each group of near-equal texts, the one with the smallest id."""
+    return _one_of_each(docs, near_duplicates, F.col("doc_id").isNull())
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

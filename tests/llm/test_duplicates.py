@@ -6,6 +6,7 @@ import re
 import duckdb
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chartlake.llm.exact_duplicates import EXACT_DUPLICATES_SQL, exact_duplicates
 from chartlake.llm.near_duplicates import _described, bucket_members, near_duplicates, pivot_links, remaining_links
 from chartlake.operators.components import connected_components
@@ -92,3 +93,12 @@ def test_articles_with_their_own_repeated_lines_are_linked(spark):
     expected = _brute_force(texts)
     assert len(set(expected.values())) == 40
     assert {row.doc_id: row.group_id for row in near_duplicates(docs).collect()} == expected
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(1, "a copy"), (1, "a copy"), (2, "a copy"), (None, "a copy"), (None, "no id"), (None, "no id"), (1, "unique"), (2, "another")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage, copy in ((corpus_pipeline.without_copies, (2, "a copy")), (corpus_pipeline.without_near_copies, (1, "a copy"))):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([copy, (None, "no id"), (1, "unique"), (2, "another")], key=str)
