@@ -208,3 +208,64 @@ FROM store_orders WHERE quantity < 0 GROUP BY product
 
 def store_returns_by_product_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns_by_product(store_orders(spark, tables_dir))
+
+
+#: Products of one basket that are paired at a time. Larger baskets are dealt to several tasks.
+BASKET_PART = 128
+
+
+def bought_together(orders: DataFrame) -> DataFrame:
+    """Ordered pairs of products that share a basket, with support, confidence and lift.
+
+    A basket is what one customer bought on one day: distinct products of lines
+    with a quantity above 0. Lines without customer, date or quantity are left out.
+
+    Each pair is counted once, in its alphabetical direction, and counts are added
+    up within each task before the shuffle. A basket of more than ``BASKET_PART``
+    products is cut into parts, and different tasks pair different parts.
+    """
+    bought = orders.where("customer_id is not null and date is not null and quantity > 0").select("customer_id", "date", "product")
+    baskets = bought.groupBy("customer_id", "date").agg(F.array_sort(F.collect_set("product")).alias("products"))
+    parts = F.ceil(F.size("products") / BASKET_PART).cast("int")
+    part = lambda i: F.slice("products", i * BASKET_PART + 1, BASKET_PART)
+    small = baskets.where(F.size("products") <= BASKET_PART).select(F.col("products").alias("a"), F.col("products").alias("b"))
+    large = (
+        baskets.where(F.size("products") > BASKET_PART).select("products", F.explode(F.sequence(F.lit(0), parts - 1)).alias("i"))
+        .select("i", part(F.col("i")).alias("a"), F.explode(F.sequence(F.col("i"), parts - 1)).alias("j"), "products")
+        .select("a", part(F.col("j")).alias("b")).repartition(F.col("a"), F.col("b"))
+    )
+    pairs = (
+        small.unionByName(large).select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b"))
+        .where("a < b").groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    )
+    pairs = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"), "baskets")
+    pairs = pairs.select(F.col("p.a").alias("product"), F.col("p.b").alias("with_product"), "baskets")
+
+    held = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("held"))
+    n_baskets = baskets.agg(F.count("*")).scalar()
+    other = held.select(F.col("product").alias("with_product"), F.col("held").alias("other_held"))
+    confidence = F.col("baskets") / F.col("held")
+    return pairs.join(held, "product").join(other, "with_product").withColumn("n", n_baskets).select(
+        "product", "with_product", "baskets", (F.col("baskets") / F.col("n")).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("other_held") / F.col("n"))).alias("lift"),
+    )
+
+
+STORE_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (
+    SELECT DISTINCT customer_id, date, product FROM store_orders
+    WHERE customer_id IS NOT NULL AND date IS NOT NULL AND quantity > 0
+), held AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, date FROM bought)),
+pairs AS (
+    SELECT a.product, b.product AS with_product, count(*) AS baskets
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.date = b.date AND a.product <> b.product GROUP BY ALL
+)
+SELECT pairs.product, with_product, baskets, baskets / total.n AS support, baskets / held.n AS confidence,
+       baskets / held.n / (other.n / total.n) AS lift
+FROM pairs JOIN held ON held.product = pairs.product JOIN held other ON other.product = with_product, total
+"""
+
+
+def store_bought_together_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bought_together(store_orders(spark, tables_dir))

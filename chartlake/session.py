@@ -33,9 +33,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(value).rstrip("/")
 
 
+_own_paths: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/chartlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/chartlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    _own_paths.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate output once nothing reads it any more.
+
+    Only paths that ``scratch_path`` gave to this process are accepted.
+    """
+    if path not in _own_paths:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _own_paths.remove(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
