@@ -20,7 +20,7 @@ from chartlake.plans.chart import clean_sales, prepare_sales, quarantine_sales
 from chartlake.schema import CHART_FIELDS, CHART_ROWS_SCHEMA
 from chartlake.sources.csv_files import read_csv, read_csv_lossless, write_csv
 from chartlake.sources.landing import read_landing
-from chartlake.session import scratch_path
+from chartlake.session import discard, scratch_path
 from chartlake.sources.tables import read_partition, read_table, write_table
 
 YEAR_TABLE_COLUMNS = CHART_FIELDS + ["release_year"]
@@ -40,7 +40,10 @@ def clean_to_year_table(
     replaced; the database is created when missing. Returns the table read
     back. A missing folder raises ``FileNotFoundError`` before any write.
     """
-    records = read_landing(spark, landing_folder)
+    return _write_year_table(read_landing(spark, landing_folder), table, database_location)
+
+
+def _write_year_table(records: DataFrame, table: str, database_location: str | None) -> DataFrame:
     cleaned = clean_sales(records).select(*YEAR_TABLE_COLUMNS)
     return write_table(cleaned, table, ["release_year"], database_location)
 
@@ -74,14 +77,18 @@ def describe_schema(df: DataFrame) -> DataFrame:
 
 @dataclass
 class SalesReport:
-    """The report's parts, all lazy DataFrames over ``prepared``. When the
-    report persisted ``prepared``, call ``release()`` when done."""
+    """The report's parts, all lazy DataFrames over ``prepared``. Call ``release()``
+    when done: it frees what was kept of the input, in memory or in ``stage``."""
 
     prepared: DataFrame
     parts: dict[str, DataFrame] = field(default_factory=dict)
+    stage: str | None = None
 
     def release(self) -> None:
         self.prepared.unpersist()
+        if self.stage:
+            discard(self.prepared.sparkSession, self.stage)
+            self.stage = None
 
 
 def sales_report(raw: DataFrame, persist: bool = False) -> SalesReport:
@@ -224,17 +231,22 @@ def clean_then_report(
     table: str,
     source: str = "raw",
     database_location: str | None = None,
-    persist: bool = False,
 ) -> SalesReport:
     """Clean the landed files into the year table, then report on the raw
     records (``source='raw'``: spelling variants stay apart) or on the cleaned
-    table (``source='clean'``)."""
+    table (``source='clean'``).
+
+    The files are parsed once: their records are stored until the report is
+    released, and both the table and the report's parts read them from there."""
     if source not in ("raw", "clean"):
         raise ValueError("source must be 'raw' or 'clean'")
-    clean_to_year_table(spark, landing_folder, table, database_location)
-    if source == "raw":
-        return sales_report(read_landing(spark, landing_folder), persist)
-    return sales_report(read_table(spark, table))
+    records, stage = read_landing(spark, landing_folder), scratch_path(spark, "records")
+    records.write.parquet(stage)
+    records = spark.read.schema(records.schema).parquet(stage)
+    cleaned = _write_year_table(records, table, database_location)
+    report = sales_report(records if source == "raw" else cleaned)
+    report.stage = stage
+    return report
 
 
 # --- runners over a folder of tables ----------------------------------------

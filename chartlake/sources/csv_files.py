@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartlake.functions._util import as_col
+
 # Timestamp text with microseconds, so landed times survive a CSV round trip.
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -31,55 +36,82 @@ def guard_missing(fn, path: str):
         raise
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line that is not blank: ``file, header``."""
-    return (
+def _files_by_header(lines: DataFrame) -> list[list[str]]:
+    """The files of each distinct header line, the most common header's first.
+
+    A header is a file's first line that is not blank; files without one have no rows.
+    """
+    first = (
         lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
         .withColumn("nth", F.monotonically_increasing_id()).where("at = 0 and trim(value) <> ''")
         .groupBy("file").agg(F.min_by("value", "nth").alias("header"))
     )
+    path = F.try_url_decode(F.regexp_replace("file", "\\+", "%2B"))
+    # Characters that would be read as a pattern of paths.
+    path = F.regexp_replace(path, r"([\\\[\]{}*?])", r"\\$1")
+    headers = first.groupBy(F.regexp_replace("header", "^\\uFEFF", "").alias("header")).agg(F.sort_array(F.collect_list(path)).alias("files"))
+    return [row["files"] for row in headers.orderBy(F.desc(F.size("files")), "header").collect()]
+
+
+#: Above this many paths Spark starts a task for each to list them; up to the second number, names are picked from one listing instead.
+_LISTED_PATHS, _PICKED_NAMES = 32, 4096
 
 
-def _with_types(df: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that all its values have; one pass."""
-    dated = r"^\d{4}-\d{2}-\d{2}"
-    shapes = {"int": None, "bigint": None, "double": None, "date": dated + "$", "timestamp": dated, "boolean": None}
+def _source(files: list[str], one_folder: bool) -> tuple[dict[str, str], str | list[str]]:
+    """Reader options and path for these files."""
+    if one_folder and _LISTED_PATHS < len(files) <= _PICKED_NAMES:
+        names = (file.rsplit("/", 1)[1].replace(",", "\\,") for file in files)
+        return {"pathGlobFilter": "{" + ",".join(names) + "}"}, files[0].rsplit("/", 1)[0]
+    return {}, files
 
-    def fits(name: str, kind: str):
-        value = F.col(f"`{name}`")
-        right = value.try_cast(kind).isNotNull()
-        if shapes[kind]:
-            right &= value.rlike(shapes[kind])
-        return F.count("*") == F.count(F.when(value.isNull() | right, 1))
 
-    # Columns are told by position, as names may hold any character.
-    checks = [F.array(F.count(f"`{name}`") > 0, *(fits(name, kind) for kind in shapes)) for name in df.columns]
-    found = df.agg(F.array(*checks).alias("found")).first()["found"]
-    kinds = [next((k for k, fit in zip(shapes, fitting) if fit and used), "string") for used, *fitting in found]
-    return df.select(*(F.col(f"`{name}`").cast(kind).alias(name) for name, kind in zip(df.columns, kinds)))
+#: Types that widen into one another, narrowest first.
+_WIDENING = [["int", "bigint", "double"], ["date", "timestamp_ntz", "timestamp"]]
 
 
-def _bound_by_name(reader, path: str | list[str], headers: DataFrame, escape: str) -> DataFrame:
-    """Read files of differing headers once, each row's fields bound by its own file's header.
+def _common_type(kinds: set[str]) -> str:
+    for order in _WIDENING:
+        if kinds <= set(order):
+            return max(kinds, key=order.index)
+    return kinds.pop() if len(kinds) == 1 else "string"
 
-    The columns are those of the most common header, then the others' further
-    ones. Names are compared without case and surrounding spaces.
+
+def _union_of_headers(spark: SparkSession, options: dict[str, object], groups: list[list[str]]) -> DataFrame:
+    """One reader for each group of files with the same header, put together by column name.
+
+    Spark infers each group's types; a column gets the narrowest type that suits
+    every group which has values in it. Names are compared without case and
+    surrounding spaces.
     """
-    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0]
-    fields = [f"c{i}" for i in range(width)]
-    text = ", ".join(f"{name} string" for name in fields)
-    parsed = F.from_csv("header", text, {"escape": escape})
-    headers = headers.select("file", F.transform(F.array(*(parsed[name] for name in fields)), lambda name: F.trim(name)).alias("names"))
-    spelled: dict[str, str] = {}
-    for row in headers.groupBy("names").count().orderBy(F.desc("count"), "names").collect():
-        for name in row["names"]:
-            if name:
-                spelled.setdefault(name.lower(), name)
-
-    rows = reader.schema(text).csv(path).select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"))
-    known = headers.select("file", F.transform("names", F.lower).alias("names"))
-    place = lambda key: F.array_position("names", F.lit(key)).cast("int") - 1
-    return rows.join(known, "file").select(*(F.get("fields", place(key)).alias(name) for key, name in spelled.items()))
+
+    one_folder = len({file.rsplit("/", 1)[0] for files in groups for file in files}) == 1
+
+    def inferred(files: list[str]) -> tuple[DataFrame, list[str | None]]:
+        picked, path = _source(files, one_folder)
+        df = spark.read.options(**options, **picked, inferSchema=True).csv(path)
+        texts = [name for name, kind in df.dtypes if kind == "string"]
+        used = df.agg(F.lit(True), *(F.count(as_col(name)) > 0 for name in texts)).first()[1:]
+        empty = {name for name, some in zip(texts, used) if not some}
+        return df, [None if name in empty else kind for name, kind in df.dtypes]
+
+    with ThreadPoolExecutor(8) as pool:
+        readers = list(pool.map(inferred, groups))
+    spelled, found = {}, {}
+    for df, kinds in readers:
+        for name, kind in zip(df.columns, kinds):
+            spelled.setdefault(name.strip().lower(), name.strip())
+            found.setdefault(name.strip().lower(), set()).update({kind} - {None})
+    types = {key: _common_type(kinds or {"string"}) for key, kinds in found.items()}
+    parts = []
+    for files, (df, kinds) in zip(groups, readers):
+        keys = [name.strip().lower() for name in df.columns]
+        if any(types[key] == "string" != kind for key, kind in zip(keys, kinds) if kind):
+            # A number or date that is text elsewhere has to stay as it was written.
+            picked, path = _source(files, one_folder)
+            df = spark.read.options(**options, **picked).schema(", ".join(f"c{i} string" for i in range(len(keys)))).csv(path)
+        values = {key: as_col(name) for key, name in reversed(list(zip(keys, df.columns)))}
+        parts.append(df.select(*(values.get(key, F.lit(None)).cast(types[key]).alias(name) for key, name in spelled.items())))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_csv(
@@ -102,21 +134,16 @@ def read_csv(
     every header is checked against it. A missing path raises
     ``FileNotFoundError`` either way.
     """
-    reader = spark.read.option("header", True)
-    if multiline:
-        reader = reader.option("multiLine", True).option("escape", '"')
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    options = {"header": True} | ({"multiLine": True, "escape": '"'} if multiline else {})
+    names = {"pathGlobFilter": glob} if glob else {}
     shown = path if isinstance(path, str) else ", ".join(path)
     if schema is not None:
-        return guard_missing(lambda: reader.schema(schema).option("enforceSchema", False).csv(path), shown)
-    names = {"pathGlobFilter": glob} if glob else {}
+        reader = spark.read.options(**options, **names, enforceSchema=False).schema(schema)
+        return guard_missing(lambda: reader.csv(path), shown)
     lines = guard_missing(lambda: spark.read.options(**names).text(path), shown)
-    if len(lines.inputFiles()) > 1:
-        headers = _first_lines(lines)
-        if headers.select("header").distinct().limit(2).count() > 1:
-            return _with_types(_bound_by_name(reader, path, headers, '"' if multiline else "\\"))
-    return reader.option("inferSchema", True).csv(path)
+    if len(lines.inputFiles()) > 1 and len(groups := _files_by_header(lines)) > 1:
+        return _union_of_headers(spark, options, groups)
+    return spark.read.options(**options, **names, inferSchema=True).csv(path)
 
 
 def discover_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -97,3 +97,14 @@ def test_csv_files_bind_by_their_own_header(spark, scratch_dir, multiline):
         ("Three, again", 2.0, dt.date(2013, 3, 7), None, 7),
         ("Two", None, dt.date(2012, 3, 7), None, None),
     ]
+
+
+def test_many_files_of_one_header_beside_another(spark, scratch_dir):
+    folder = Path(scratch_dir) / "many [1]"
+    folder.mkdir()
+    for i in range(40):
+        (folder / f"part, {{{i}}}*.csv").write_text(f"n,v\n{i},1\n")
+    (folder / "other.csv").write_text("v,n\n2.50,40\nx,41\n")
+    read = read_csv(spark, str(folder).replace("[", "\\[").replace("]", "\\]"))
+    assert read.dtypes == [("n", "int"), ("v", "string")]
+    assert sorted(map(tuple, read.collect())) == [(i, "1") for i in range(40)] + [(40, "2.50"), (41, "x")]
