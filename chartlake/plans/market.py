@@ -93,3 +93,37 @@ FROM indexed WHERE sales > 0
 
 def regional_hits_and_misses_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits_and_misses(prepared_rows(spark, tables_dir))
+
+
+def console_exclusives(prepared: DataFrame) -> DataFrame:
+    """Per console: its games, those on no other console, and how much of its sales these bring.
+
+    Titles and consoles merge by their keys; rows without either are left out.
+    Rows are first added up by title and console, so a title's consoles are counted
+    over few rows. The share is null where nothing was sold.
+    """
+    both = prepared.where("title is not null and console is not null")
+    games = both.groupBy(key_text("title").alias("title"), key_text("console").alias("console")).agg(exact_sum("total_sales").alias("sales"))
+    alone = games.groupBy("title").agg(F.count("*").alias("consoles"), F.min("console").alias("console"), exact_sum("sales").alias("sales")).where("consoles = 1")
+    count = lambda flag: F.count(F.when(F.col("exclusive") == flag, 1))
+    sales = lambda flag: F.coalesce(exact_sum(F.when(F.col("exclusive") == flag, F.col("sales"))), F.lit(0.0))
+    parts = games.select("console", "sales", F.lit(False).alias("exclusive")).unionByName(alone.select("console", "sales", F.lit(True).alias("exclusive")))
+    return parts.groupBy("console").agg(
+        count(False).alias("games"), count(True).alias("exclusive_games"), sales(False).alias("total_sales"), sales(True).alias("exclusive_sales")
+    ).withColumn("exclusive_share", F.col("exclusive_sales") / F.nullif("total_sales", F.lit(0.0)))
+
+
+CONSOLE_EXCLUSIVES_SQL = f"""
+WITH keyed AS (
+    SELECT lower(trim(title, '{_KEY_EDGE_CHARS}')) AS title, {_CONSOLE_KEY_SQL} AS console, total_sales
+    FROM ({PREPARED_SQL}) WHERE title IS NOT NULL AND console IS NOT NULL
+), alone AS (SELECT title FROM keyed GROUP BY title HAVING count(DISTINCT console) = 1)
+SELECT console, count(DISTINCT k.title) AS games, count(DISTINCT alone.title) AS exclusive_games, {_exact('total_sales')} AS total_sales,
+       {_exact('CASE WHEN alone.title IS NULL THEN 0 ELSE total_sales END')} AS exclusive_sales,
+       {_exact('CASE WHEN alone.title IS NULL THEN 0 ELSE total_sales END')} / nullif({_exact('total_sales')}, 0) AS exclusive_share
+FROM keyed k LEFT JOIN alone ON alone.title = k.title GROUP BY console
+"""
+
+
+def console_exclusives_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return console_exclusives(prepared_rows(spark, tables_dir))

@@ -327,9 +327,14 @@ def approx_top_publishers_from(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sample_rows(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``;
-    repeatable for a given ``seed`` and input."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample of rows read from files: each is kept independently with ``fraction``.
+
+    A row's fate follows from ``seed``, its file's name and its number there, so
+    the sample is the same however the input is split over tasks. Repeated rows
+    are decided one by one.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return raw.where(draw < F.lit(int(fraction * (1 << 40))))
 
 
 def sampled_chart_rows_from(spark: SparkSession, tables_dir: str) -> DataFrame:

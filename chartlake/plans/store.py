@@ -6,7 +6,7 @@ extremes, top lists) is the same on every plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.sums import exact_sum
@@ -269,3 +269,34 @@ FROM pairs JOIN held ON held.product = pairs.product JOIN held other ON other.pr
 
 def store_bought_together_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bought_together(store_orders(spark, tables_dir))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month.
+
+    A purchase has a customer, a date and a quantity above 0. Each customer is
+    reduced to the months of their purchases before cohorts are counted. Months
+    in which no one of a cohort bought have no row.
+    """
+    bought = orders.where("customer_id is not null and date is not null and quantity > 0")
+    months = bought.groupBy("customer_id").agg(F.collect_set(F.trunc("date", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort").cast("int")
+    counts = active.groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("customers"))
+    everyone = F.first("customers").over(Window.partitionBy("cohort").orderBy("months_later"))
+    return counts.withColumn("share", F.col("customers") / everyone)
+
+
+STORE_CUSTOMER_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS month FROM store_orders
+    WHERE customer_id IS NOT NULL AND date IS NOT NULL AND quantity > 0
+), dated AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM active),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS n FROM dated GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS customers, count(*) / any_value(n) AS share
+FROM dated JOIN sizes USING (cohort) GROUP BY cohort, month
+"""
+
+
+def store_customer_retention_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(store_orders(spark, tables_dir))

@@ -216,9 +216,11 @@ def stream_late_sightings(stream: DataFrame, target: str, checkpoint: str) -> Da
             state = spark.createDataFrame([], LATE_STATE_SCHEMA)
         else:
             state = spark.read.schema(LATE_STATE_SCHEMA).parquet(state_path(batch_id - 1))
+        batch = batch.persist()
         late, nxt = flag_late_batch(batch, state)
         late.write.mode("overwrite").parquet(f"{target}/late/batch={batch_id:09d}")
         nxt.write.mode("overwrite").parquet(state_path(batch_id))
+        batch.unpersist()
 
     query = (
         rows.writeStream.foreachBatch(step)

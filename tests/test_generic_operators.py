@@ -14,6 +14,7 @@ from chartlake.operators import (
     top_k,
     top_k_per_group,
 )
+from chartlake.plans import analyses, quality
 
 
 def people(spark):
@@ -52,3 +53,16 @@ def test_dictionary_and_retail_shapes(spark):
     assert sorted((r.region, r.product) for r in best) == [("North", "Pad"), ("West", "Box")]
     latest = latest_per_key(sales, ["product"], ["date"]).collect()
     assert sorted((r.product, r.date) for r in latest) == [("Box", "2024-01-03"), ("Pad", "2024-01-03")]
+
+
+def test_a_sample_does_not_depend_on_the_tasks(spark, sf001):
+    rows = analyses.chart_rows(spark, sf001)
+    samples = []
+    for size in ("128m", "200k"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(str, quality.sample_rows(analyses.chart_rows(spark, sf001), 0.05).collect())))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    n = rows.count()
+    assert samples[0] == samples[1] and abs(len(samples[0]) - 0.05 * n) < 5 * (0.05 * n) ** 0.5
+    assert quality.sample_rows(rows, 0.05, seed=7).exceptAll(quality.sample_rows(rows, 0.05)).count() > 0

@@ -108,3 +108,23 @@ def test_products_of_large_baskets_are_paired(spark, monkeypatch, part):
     assert {(r.product, r.with_product): r.baskets for r in found} == want and len(found) == len(want)
     for r in found:
         assert r.lift == pytest.approx(r.baskets * len(baskets) / held[r.product] / held[r.with_product])
+
+
+def test_gaps_in_a_release_are_filled_from_older_sightings(spark):
+    day = lambda month: dt.datetime(2024, month, 1)
+    rows = [
+        ("a", None, " PS4 ", "Action", None, None, None, 2.0, None, NAN, None, None, None, dt.date(2024, 3, 1), "x", day(3)),
+        ("a", "Old name", "PS3", None, None, None, 8.0, 1.0, 0.5, 0.25, None, None, dt.date(2020, 1, 1), None, "x", day(4)),
+        ("a", "", None, None, None, None, None, None, None, None, None, None, None, dt.date(2023, 1, 1), "x", day(5)),
+        ("b", "Never complete", "PC", None, None, None, None, 1.0, None, None, None, None, dt.date(2020, 1, 1), None, "x", day(1)),
+    ]
+    merged = history.merged_releases(spark.createDataFrame(rows, CHART_ROWS_SCHEMA)).where("img = 'a'").first()
+    assert tuple(merged) == ("a", "", " PS4 ", "Action", None, None, 8.0, 2.0, 0.5, 0.25, None, None, dt.date(2020, 1, 1), dt.date(2024, 3, 1))
+
+
+def test_a_month_without_landings_keeps_its_chart(spark):
+    row = lambda img, total, month: (img, img, "PC", "Action", None, None, None, total, None, None, None, None, None, dt.date(2024, month, 1), "x", dt.datetime(2024, month, 2))
+    rows = [row("a", 3.0, 1), row("b", 3.0, 1), row("c", 1.0, 1), row("c", 5.0, 4), row("b", None, 4)]
+    chart = history.monthly_best_sellers(spark.createDataFrame(rows, CHART_ROWS_SCHEMA), places=2).collect()
+    found = sorted((r.month.month, r.rank, r.img, r.previous_rank) for r in chart)
+    assert found == [(1, 1, "a", None), (1, 1, "b", None), (2, 1, "a", 1), (2, 1, "b", 1), (3, 1, "a", 1), (3, 1, "b", 1), (4, 1, "c", 3), (4, 2, "a", 1)]
