@@ -55,7 +55,7 @@ class WaveletMatrix:
             bit = (ids >> (levels - 1 - level) & 1).view(ids.dtype).astype(bool)
             packed = np.packbits(bit, bitorder="little")
             planes[level, : len(packed)] = packed
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~bit)), ids.take(np.flatnonzero(bit))])
         return cls(planes, int(len(ids)))
 
     def values(self) -> np.ndarray:
