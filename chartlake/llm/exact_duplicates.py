@@ -25,6 +25,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     """
     large = groups.where(F.col(size) > n_rows * LARGE_GROUP_SHARE)
     small = groups.where(F.col(size) <= n_rows * LARGE_GROUP_SHARE)
+    if len(keys) == 1:
+        known = [row[0] for row in large.select(*keys).collect()]
+        if not known:
+            return rows.join(groups, keys)
+        among = F.col(keys[0]).isin(known)
+        return rows.where(among).join(F.broadcast(large), keys).unionByName(rows.where(~among).join(small, keys))
     here = rows.join(F.broadcast(large), keys)
     moved = rows.join(F.broadcast(large.select(*keys)), keys, "left_anti").join(small, keys)
     return here.unionByName(moved)

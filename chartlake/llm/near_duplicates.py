@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.exact_duplicates import join_groups
 from chartlake.llm.probminhash import describe
-from chartlake.llm.tables import documents, map_batches, stored
+from chartlake.llm.tables import documents, map_batches, stored, working_tables
 from chartlake.operators.components import connected_components
 
 WINDOW_WORDS = 5
@@ -56,13 +56,14 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def bucket_members(texts: DataFrame) -> DataFrame:
+def bucket_members(rows: DataFrame) -> DataFrame:
     """Every text's buckets that hold others too: ``node, key, n, pivots``.
 
     Texts that agree in a band of registers share a bucket of ``n`` texts. Its
     pivots are the members that come first in each of ``PIVOT_ORDERS``.
     """
-    members = texts.where(F.size("windows") > 0).select("node", F.explode("keys").alias("key"))
+    keyed = stored(rows.where(F.size("windows") > 0).select("node", "keys").dropDuplicates(["node"]), "keys")
+    members = keyed.select("node", F.explode("keys").alias("key"))
     pivots = [F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in PIVOT_ORDERS]
     buckets = stored(
         members.groupBy("key").agg(F.count("*").alias("n"), *(p.alias(f"p{i}") for i, p in enumerate(pivots))).where("n > 1")
@@ -187,10 +188,21 @@ def near_duplicates(
     same answer.
     """
     rows = stored(_described(docs, id_column, text_column, words), "described")
-    nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    texts = rows.select("node", "windows", "keys").dropDuplicates(["node"])
-    nodes = stored(nodes, "nodes")
-    members = bucket_members(texts)
+    with working_tables(docs.sparkSession):
+        answers = stored(_answers(rows, similarity), "answers", keep=True)
+        n_rows = rows.count()
+    return join_groups(rows.select("doc_id", "node"), answers, ["node"], "copies", n_rows).select(
+        "doc_id", "group_id", "group_size", F.expr("doc_id <=> group_id").alias("kept")
+    )
+
+
+def _answers(rows: DataFrame, similarity: float) -> DataFrame:
+    """The group of every node: ``node, copies, group_id, group_size``."""
+    nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "nodes")
+    members = bucket_members(rows)
+    # Only texts that share a bucket are ever compared.
+    met = members.select("node").distinct()
+    texts = stored(rows.select("node", "windows").join(met, "node", "left_semi").dropDuplicates(["node"]), "texts")
     links = stored(pivot_links(members, texts, similarity), "links")
     labels = connected_components(links, "a", "b")
     more = stored(remaining_links(members, texts, labels, similarity), "more-links")
@@ -199,12 +211,8 @@ def near_duplicates(
     )
     parts = nodes.groupBy("component").agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"), F.count("*").alias("n_nodes"))
     groups = stored(_merged(stored(parts, "parts"), _between(more, labels)), "groups")
-    n_nodes, n_rows = nodes.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
-    grouped = join_groups(nodes.select("node", "copies", "component"), groups, ["component"], "n_nodes", n_nodes)
-    answers = stored(grouped.select("node", "copies", "group_id", "group_size"), "answers")
-    return join_groups(rows.select("doc_id", "node"), answers, ["node"], "copies", n_rows).select(
-        "doc_id", "group_id", "group_size", F.expr("doc_id <=> group_id").alias("kept")
-    )
+    grouped = join_groups(nodes.select("node", "copies", "component"), groups, ["component"], "n_nodes", nodes.count())
+    return grouped.select("node", "copies", "group_id", "group_size")
 
 
 def near_duplicates_from(spark: SparkSession, tables_dir: str) -> DataFrame:

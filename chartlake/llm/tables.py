@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.session import scratch_path, share_package
+from chartlake.session import discard, scratch_path, share_package
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,17 +20,34 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_working: list[list[str]] = []
+
+
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return it as read back.
 
     Later steps then read the written columns they need; a lost executor costs
-    a task's share of them, not a new run of everything before.
+    a task's share of them, not a new run of everything before. Inside
+    ``working_tables`` the table is deleted at the end, unless it is to ``keep``.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    if _working and not keep:
+        _working[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that are ``stored`` inside once the block ends, as nothing may read them any more."""
+    _working.append([])
+    try:
+        yield
+    finally:
+        for path in _working.pop():
+            discard(spark, path)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``; it returns a batch or an iterator of batches."""
 
