@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,19 @@ from chartlake.llm.tables import documents, labels, stored
 def _one_of_each(docs: DataFrame, duplicates: Callable[..., DataFrame], rank: Column) -> DataFrame:
     """Keep the one row of each group that ``duplicates`` chooses by ``rank``, then by id.
 
-    Rows get a number of their own, stored with them, since ids may repeat or be null.
+    Ids may repeat or be null, so rows are told apart by their place: the file
+    that holds them and their number in it. Rows that no file holds are stored first.
     """
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    key = F.struct(rank.alias("rank"), F.col("doc_id").alias("id"), F.col("row_number").alias("row"))
-    judged = duplicates(rows.select(key.alias("key"), "text"), id_column="key")
-    dropped = judged.where("not kept").select(F.col("doc_id.row").alias("row_number"))
-    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "documents")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), place.alias("place"))
+    key = F.struct(rank.alias("rank"), F.col("doc_id").alias("id"), place.alias("place"))
+    judged = duplicates(docs.select(key.alias("key"), "text"), id_column="key")
+    dropped = judged.where("not kept").select(F.col("doc_id.place").alias("place"))
+    return rows.join(dropped, "place", "left_anti").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +55,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind, and count the characters anew."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data in the texts by its kind, and count the characters anew where there is a count."""
+    redacted = redact(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
