@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from chartlake.operators.components import connected_components
 from chartlake.operators.snapshot import latest_per_key
 from chartlake.plans import analyses as A
 from chartlake.plans import companies, estimate, snapshots
+from chartlake.schema import CHART_ROWS_SCHEMA, REGION_COLUMNS
 from compare import rows_of, same_multiset
 
 
@@ -94,3 +96,31 @@ def test_merge_into_keeps_null_keys_and_matches_union_merge(spark):
     unioned = rows_of(merge_latest(target, batch, ["k"], ["v"]))
     assert same_multiset(joined, unioned)
     assert same_multiset(joined, [("a", 2, "x"), ("b", 3, "new"), ("c", 1, "z"), (None, 5, "n2")])
+
+
+def test_sales_estimates_are_close_and_blind_to_the_own_total(spark, sf001):
+    rows = A.chart_rows(spark, sf001)
+    found = estimate.estimate_sales(rows).toPandas()
+    assert found["img"].is_unique and len(found) == rows.select("img").distinct().count()
+    assert np.isfinite(found["estimate"]).all() and (found["estimate"] >= 0).all()
+    known = found.dropna(subset="known")
+    error = (known["estimate"] - known["known"]).abs().mean()
+    assert error <= 0.5 * (known["known"] - known["known"].median()).abs().mean()
+    assert abs(known["estimate"].sum() / known["known"].sum() - 1) < 0.1
+    silent = rows.groupBy("img").agg(F.count_if(sum((F.coalesce(F.nanvl(c, F.lit(None)), F.lit(0.0)) for c in REGION_COLUMNS), F.lit(0.0)) > 0).alias("n"))
+    silent = set(silent.where("n = 0").toPandas()["img"])
+    unknown = found[found["known"].isna() & found["img"].isin(silent)]["estimate"].mean()
+    assert 0.5 < unknown / known["known"].mean() < 2
+
+    fold = F.pmod(F.xxhash64("img"), F.lit(20)) == 3
+    changed = rows.withColumn("total_sales", F.when(fold, F.rand(1) * 50).otherwise(F.col("total_sales")))
+    after = estimate.estimate_sales(changed).where(fold).toPandas().set_index("img")["estimate"]
+    assert len(after) and (found.set_index("img")["estimate"].reindex(after.index) == after).all()
+
+
+def test_sales_estimates_without_any_total(spark):
+    rows = spark.createDataFrame([], CHART_ROWS_SCHEMA)
+    assert estimate.estimate_sales(rows).count() == 0
+    row = {"img": "a", "na_sales": 1.0, "source_file": "x.csv"}
+    one = spark.createDataFrame([tuple(row.get(c) for c in CHART_ROWS_SCHEMA.names)], CHART_ROWS_SCHEMA)
+    assert [tuple(r) for r in estimate.estimate_sales(one.unionByName(one)).collect()] == [("a", None, 0.0)]
