@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.exact_duplicates import join_groups
 from chartlake.llm.probminhash import describe
-from chartlake.llm.tables import documents, map_batches, stored, working_tables
+from chartlake.llm.tables import documents, in_parts, map_batches, stored, working_tables
 from chartlake.operators.components import connected_components
 
 WINDOW_WORDS = 5
@@ -34,7 +34,7 @@ def _described(docs: DataFrame, id_column: str, text_column: str, words: int) ->
         columns = [batch.column(0), pa.array(nodes), pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat)), keys]
         return pa.record_batch(columns, ["doc_id", "node", "windows", "keys"])
 
-    return map_batches(rows, over, f"doc_id {dict(rows.dtypes)['doc_id']}, node long, windows array<int>, keys array<long>")
+    return map_batches(rows, in_parts(over), f"doc_id {dict(rows.dtypes)['doc_id']}, node long, windows array<int>, keys array<long>")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.tables import documents, fold_of, labelled_sample, labels, map_batches
+from chartlake.llm.tables import documents, fold_of, in_parts, labelled_sample, labels, map_batches
 from chartlake.llm.words import NOT_SPACE, run_hashes, runs, text_slices
 
 PASSAGE_WORDS = 48
@@ -142,7 +142,7 @@ def good_documents(docs: DataFrame, model: QualityModel, text_column: str = "tex
     def over(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(model.scores(batch.column(place)) >= GOOD_FROM))
 
-    return map_batches(docs, over, docs.schema)
+    return map_batches(docs, in_parts(over), docs.schema)
 
 
 def trained_on(docs: DataFrame, marks: DataFrame) -> QualityModel:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.tables import documents, map_batches
+from chartlake.llm.tables import documents, in_parts, map_batches
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
@@ -292,7 +292,7 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
         texts = pa.array([redacted(text.as_py(), model) for text in batch.column(place)], batch.column(place).type)
         return batch.set_column(place, batch.schema.field(place), texts)
 
-    return map_batches(docs, over, docs.schema)
+    return map_batches(docs, in_parts(over), docs.schema)
 
 
 def private_spans_from(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,20 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return map_tasks(df, over, schema)
 
 
+def in_parts(function: Callable[[pa.RecordBatch], pa.RecordBatch], part_bytes: int = 4 << 20) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Apply ``function`` to a few megabytes of a batch at a time, where it returns about as much as it gets.
+
+    Python and the JVM then never hold a second whole batch of texts beside the first.
+    """
+
+    def over(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = max(1, batch.num_rows * part_bytes // max(1, batch.nbytes))
+        for first in range(0, batch.num_rows, rows):
+            yield function(batch.slice(first, rows))
+
+    return over
+
+
 def map_tasks(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to each task's run of Arrow batches."""
     share_package(df.sparkSession)
