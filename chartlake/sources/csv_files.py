@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from operator import itemgetter
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartlake.functions._util import as_col
-
 # Timestamp text with microseconds, so landed times survive a CSV round trip.
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -36,82 +34,54 @@ def guard_missing(fn, path: str):
         raise
 
 
-def _files_by_header(lines: DataFrame) -> list[list[str]]:
-    """The files of each distinct header line, the most common header's first.
-
-    A header is a file's first line that is not blank; files without one have no rows.
-    """
+def _headers(lines: DataFrame) -> DataFrame:
+    """``file, header``: each file's first line that is not blank; files without one have no rows."""
     first = (
         lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
         .withColumn("nth", F.monotonically_increasing_id()).where("at = 0 and trim(value) <> ''")
         .groupBy("file").agg(F.min_by("value", "nth").alias("header"))
     )
-    path = F.try_url_decode(F.regexp_replace("file", "\\+", "%2B"))
-    # Characters that would be read as a pattern of paths.
-    path = F.regexp_replace(path, r"([\\\[\]{}*?])", r"\\$1")
-    headers = first.groupBy(F.regexp_replace("header", "^\\uFEFF", "").alias("header")).agg(F.sort_array(F.collect_list(path)).alias("files"))
-    return [row["files"] for row in headers.orderBy(F.desc(F.size("files")), "header").collect()]
-
-
-#: Above this many paths Spark starts a task for each to list them; up to the second number, names are picked from one listing instead.
-_LISTED_PATHS, _PICKED_NAMES = 32, 4096
+    return first.select("file", F.regexp_replace("header", "^\\uFEFF", "").alias("header"))
 
 
-def _source(files: list[str], one_folder: bool) -> tuple[dict[str, str], str | list[str]]:
-    """Reader options and path for these files."""
-    if one_folder and _LISTED_PATHS < len(files) <= _PICKED_NAMES:
-        names = (file.rsplit("/", 1)[1].replace(",", "\\,") for file in files)
-        return {"pathGlobFilter": "{" + ",".join(names) + "}"}, files[0].rsplit("/", 1)[0]
-    return {}, files
+def _inferred_types(texts: DataFrame) -> list[str]:
+    """The types that Spark infers for text columns from all their values; string where there are none."""
+    kept = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = texts.select(F.to_csv(F.struct("*"), kept)).rdd.map(itemgetter(0))
+    types = [kind for _, kind in texts.sparkSession.read.csv(records, escape='"', inferSchema=True).dtypes]
+    return types if len(types) == len(texts.columns) else ["string"] * len(texts.columns)
 
 
-#: Types that widen into one another, narrowest first.
-_WIDENING = [["int", "bigint", "double"], ["date", "timestamp_ntz", "timestamp"]]
+def _union_of_headers(spark: SparkSession, options: dict[str, object], path: str | list[str], headers: DataFrame, kinds: list[Row]) -> DataFrame:
+    """All files read at once as text by position, then each record's fields put under the names of its file's header.
 
-
-def _common_type(kinds: set[str]) -> str:
-    for order in _WIDENING:
-        if kinds <= set(order):
-            return max(kinds, key=order.index)
-    return kinds.pop() if len(kinds) == 1 else "string"
-
-
-def _union_of_headers(spark: SparkSession, options: dict[str, object], groups: list[list[str]]) -> DataFrame:
-    """One reader for each group of files with the same header, put together by column name.
-
-    Spark infers each group's types; a column gets the narrowest type that suits
-    every group which has values in it. Names are compared without case and
-    surrounding spaces.
+    ``kinds`` has a row for each distinct header, the most common one's first, with a
+    file that has it. Names are compared without case and surrounding spaces.
+    However many files there are, they are listed and read as one input; only the
+    files whose header is not the most common one are looked up by name.
     """
 
-    one_folder = len({file.rsplit("/", 1)[0] for files in groups for file in files}) == 1
-
-    def inferred(files: list[str]) -> tuple[DataFrame, list[str | None]]:
-        picked, path = _source(files, one_folder)
-        df = spark.read.options(**options, **picked, inferSchema=True).csv(path)
-        texts = [name for name, kind in df.dtypes if kind == "string"]
-        used = df.agg(F.lit(True), *(F.count(as_col(name)) > 0 for name in texts)).first()[1:]
-        empty = {name for name, some in zip(texts, used) if not some}
-        return df, [None if name in empty else kind for name, kind in df.dtypes]
+    def names(kind: Row) -> list[str]:
+        found = spark.read.options(**{k: v for k, v in options.items() if k != "pathGlobFilter"}).csv(kind["example"]).columns
+        return [name.strip() for name in found]
 
     with ThreadPoolExecutor(8) as pool:
-        readers = list(pool.map(inferred, groups))
-    spelled, found = {}, {}
-    for df, kinds in readers:
-        for name, kind in zip(df.columns, kinds):
-            spelled.setdefault(name.strip().lower(), name.strip())
-            found.setdefault(name.strip().lower(), set()).update({kind} - {None})
-    types = {key: _common_type(kinds or {"string"}) for key, kinds in found.items()}
-    parts = []
-    for files, (df, kinds) in zip(groups, readers):
-        keys = [name.strip().lower() for name in df.columns]
-        if any(types[key] == "string" != kind for key, kind in zip(keys, kinds) if kind):
-            # A number or date that is text elsewhere has to stay as it was written.
-            picked, path = _source(files, one_folder)
-            df = spark.read.options(**options, **picked).schema(", ".join(f"c{i} string" for i in range(len(keys)))).csv(path)
-        values = {key: as_col(name) for key, name in reversed(list(zip(keys, df.columns)))}
-        parts.append(df.select(*(values.get(key, F.lit(None)).cast(types[key]).alias(name) for key, name in spelled.items())))
-    return reduce(DataFrame.unionAll, parts)
+        named = list(pool.map(names, kinds))
+    spelled = {}
+    for name in (name for found in named for name in found):
+        spelled.setdefault(name.lower(), name)
+    places = [{name.lower(): i for i, name in reversed(list(enumerate(found)))} for found in named]
+
+    numbers = spark.createDataFrame([(kind["header"], i) for i, kind in enumerate(kinds) if i], "header string, kind int")
+    others = headers.join(F.broadcast(numbers), "header").select("file", "kind")
+    width = max(map(len, named))
+    fields = spark.read.options(**options).schema(", ".join(f"c{i} string" for i in range(width))).csv(path)
+    fields = fields.select(F.array(*fields.columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    records = fields.join(F.broadcast(others), "file", "left").withColumn("kind", F.coalesce("kind", F.lit(0)))
+    place = {key: F.get(F.array(*(F.lit(at.get(key)).cast("int") for at in places)), F.col("kind")) for key in spelled}
+    texts = records.select(*(F.get("fields", place[key]).alias(f"t{i}") for i, key in enumerate(spelled)))
+    types = _inferred_types(texts)
+    return texts.select(*(F.col(f"t{i}").cast(kind).alias(name) for i, (kind, name) in enumerate(zip(types, spelled.values()))))
 
 
 def read_csv(
@@ -130,7 +100,8 @@ def read_csv(
 
     Without ``schema`` types are inferred over the whole input, and files may
     order, spell or choose their columns differently: each binds by its own
-    header, and a column that a file lacks is null in its rows. With a schema,
+    header, and a column that a file lacks is null in its rows. The headers of
+    such files stay cached, a short row for each file. With a schema,
     every header is checked against it. A missing path raises
     ``FileNotFoundError`` either way.
     """
@@ -141,8 +112,15 @@ def read_csv(
         reader = spark.read.options(**options, **names, enforceSchema=False).schema(schema)
         return guard_missing(lambda: reader.csv(path), shown)
     lines = guard_missing(lambda: spark.read.options(**names).text(path), shown)
-    if len(lines.inputFiles()) > 1 and len(groups := _files_by_header(lines)) > 1:
-        return _union_of_headers(spark, options, groups)
+    # The names of the files stay in the JVM: there can be very many.
+    if len(lines._jdf.inputFiles()) > 1:
+        headers = _headers(lines).persist()
+        # Characters that would be read as a pattern of paths are escaped.
+        example = F.regexp_replace(F.try_url_decode(F.regexp_replace(F.min("file"), "\\+", "%2B")), r"([\\\[\]{}*?])", r"\\$1")
+        kinds = headers.groupBy("header").agg(F.count("*").alias("files"), example.alias("example")).orderBy(F.desc("files"), "header").collect()
+        if len(kinds) > 1:
+            return _union_of_headers(spark, options | names, path, headers, kinds)
+        headers.unpersist()
     return spark.read.options(**options, **names, inferSchema=True).csv(path)
 
 
