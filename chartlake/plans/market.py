@@ -21,14 +21,24 @@ def sales_cube(prepared: DataFrame) -> DataFrame:
     ``by_console`` is true, and stands for all consoles elsewhere. Spelling
     variants of console and genre merge.
 
-    Rows are first added up by release and all three dimensions; only these sums
-    are repeated for the eight combinations.
+    Sales and rows are added up by all three dimensions before they are repeated
+    for the eight combinations. Releases that occur with the same values are
+    counted together first, so that no release is repeated.
     """
     keyed = prepared.withColumns({"console": key_text("console"), "genre": key_text("genre")})
-    finest = keyed.groupBy(*DIMENSIONS, "img").agg(exact_sum("total_sales").alias("total_sales"), F.count("*").alias("rows"))
     flags = [(F.grouping(d) == 0).alias(f"by_{d}") for d in DIMENSIONS]
-    cube = finest.cube(*DIMENSIONS).agg(*flags, exact_sum("total_sales").alias("total_sales"), F.sum("rows").alias("rows"), F.count_distinct("img").alias("releases"))
-    return cube.select(*(f"by_{d}" for d in DIMENSIONS), *DIMENSIONS, "total_sales", "rows", "releases")
+    group = [f"by_{d}" for d in DIMENSIONS] + DIMENSIONS
+    finest = keyed.groupBy(*DIMENSIONS).agg(exact_sum("total_sales").alias("total_sales"), F.count("*").alias("rows"))
+    sums = finest.cube(*DIMENSIONS).agg(*flags, exact_sum("total_sales").alias("total_sales"), F.sum("rows").alias("rows"))
+
+    places = keyed.where("img is not null").groupBy("img").agg(F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("places"))
+    alike = places.withColumn("id", F.monotonically_increasing_id()).groupBy("places").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    spread = alike.select("id", "n", F.inline("places"))
+    levels = [[d for i, d in enumerate(DIMENSIONS) if kept >> i & 1] for kept in range(8)]
+    once = spread.groupingSets([[*level, "id", "n"] for level in levels], *DIMENSIONS, "id", "n").agg(*flags)
+    releases = once.groupBy(*group).agg(F.sum("n").alias("releases"))
+    both = sums.unionByName(releases, allowMissingColumns=True).groupBy(*group)
+    return both.agg(F.max("total_sales").alias("total_sales"), F.max("rows").alias("rows"), F.coalesce(F.max("releases"), F.lit(0)).alias("releases"))
 
 
 SALES_CUBE_SQL = f"""

@@ -32,3 +32,8 @@ def test_files_with_different_headers_are_read_as_one_input(spark, scratch_dir,
     assert sorted(map(tuple, read.select("a", "b", "c").collect()), key=str) == [(1, 2, 3), (1, 2, None), (2, 1, None), (2, None, 1)]
     assert dict(read.dtypes) == {"a": "int", "b": "int", "c": "int"}
     assert plan(read).count(" csv") == 1
+
+
+def test_sales_cube_does_not_repeat_releases(rows):
+    expands = [line for line in plan(market.sales_cube(prepare_sales(rows))).splitlines() if "Expand" in line]
+    assert expands and not any("img#" in line for line in expands)
