@@ -156,24 +156,29 @@ def monthly_best_sellers(raw: DataFrame, places: int = 10) -> DataFrame:
     appear. Months run from the first landing to the last, none left out.
 
     Ranks come from the number of releases with each total, so no task sorts all
-    releases of a month.
+    releases of a month. Each release carries the total it had a month earlier, so
+    only the few that made the chart are joined to the ranks.
     """
-    span = raw.agg(F.struct(F.trunc(F.min("landed_at"), "month").alias("first"), F.trunc(F.max("landed_at"), "month").alias("last")).alias("span")).scalar()
-    held = figures_history(raw, ["title"]).withColumn("span", span)
-    # The last month whose end comes before the next figures.
-    until = F.coalesce(F.add_months(F.trunc("valid_to", "month"), -1), F.col("span.last"))
-    since = F.trunc("valid_from", "month")
-    months = F.when(since <= until, F.sequence(since, until, F.expr("interval 1 month")))
+    last = raw.agg(F.trunc(F.max("landed_at"), "month")).scalar()
+    figures = F.struct(*SIGHTING_ORDER, *MEASURES, "title")
+    best = raw.groupBy("img", F.trunc("landed_at", "month").alias("since")).agg(F.max(figures).alias("landed"))
+    months = Window.partitionBy("img").orderBy("since")
+    held = best.select("img", "since", F.lead("since").over(months).alias("next"), F.max("landed").over(months).alias("now"))
+    held = held.withColumn("before", F.lag("now.total_sales").over(months))
+    # The last month before new figures landed.
+    until = F.coalesce(F.add_months("next", -1), last)
     standing = (
-        held.where("total_sales is not null and not isnan(total_sales)")
-        .select(F.explode(months).alias("month"), "img", "title", "total_sales")
+        held.where("now.total_sales is not null and not isnan(now.total_sales)")
+        .select("img", "now.title", "now.total_sales", "since", "before", F.explode(F.sequence("since", until, F.expr("interval 1 month"))).alias("month"))
     )
     totals = standing.groupBy("month", "total_sales").agg(F.count("*").alias("n"))
     above = Window.partitionBy("month").orderBy(F.desc("total_sales")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = totals.select("month", "total_sales", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("rank"))
-    ranked = standing.join(ranks, ["month", "total_sales"])
-    before = ranked.select(F.add_months("month", 1).alias("month"), "img", F.col("rank").alias("previous_rank"))
-    return ranked.where(F.col("rank") <= places).join(before, ["month", "img"], "left").select("month", "rank", "img", "title", "total_sales", "previous_rank")
+    # At most ``places`` totals a month.
+    chart = standing.join(F.broadcast(ranks.where(F.col("rank") <= places)), ["month", "total_sales"])
+    earlier = ranks.select(F.add_months("month", 1).alias("month"), F.col("total_sales").alias("previous"), F.col("rank").alias("previous_rank"))
+    previous = F.when(F.col("month") == F.col("since"), F.col("before")).otherwise(F.col("total_sales"))
+    return chart.withColumn("previous", previous).join(earlier, ["month", "previous"], "left").select("month", "rank", "img", "title", "total_sales", "previous_rank")
 
 
 MONTHLY_BEST_SELLERS_SQL = """
