@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 # Timestamp text with microseconds, so landed times survive a CSV round trip.
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Records in a file that one task has to read whole; about 60 MB of chart rows.
+LOSSLESS_RECORDS = 400_000
+
 
 def _not_found(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None)
@@ -138,7 +141,8 @@ def write_csv(df: DataFrame, path: str, lossless: bool = False) -> str:
     with a backslash). ``lossless=True`` keeps edge white space, doubles
     inner quotes and writes timestamps to the microsecond, so reading back
     with ``read_csv_lossless`` returns the same text (an empty string may
-    come back as null).
+    come back as null). Such files are read whole, so each holds a bounded
+    number of records.
     """
     writer = df.write.mode("overwrite").option("header", True)
     if lossless:
@@ -147,6 +151,7 @@ def write_csv(df: DataFrame, path: str, lossless: bool = False) -> str:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_MICROS)
+            .option("maxRecordsPerFile", LOSSLESS_RECORDS)
         )
     writer.csv(path)
     return path

@@ -39,6 +39,12 @@ def test_sales_cube_does_not_repeat_releases(rows):
     assert expands and not any("img#" in line for line in expands)
 
 
+def test_lossless_files_hold_a_bounded_number_of_records(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "LOSSLESS_RECORDS", 10)
+    csv_files.write_csv(spark.range(0, 35, 1, 1), f"{scratch_dir}/out", lossless=True)
+    assert len([name for name in os.listdir(f"{scratch_dir}/out") if name.endswith(".csv")]) == 4
+
+
 def test_a_snapshot_batch_writes_only_its_own_releases(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/rows")
     stage(spark, f"{scratch_dir}/rows", sightings())
