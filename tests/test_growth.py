@@ -39,6 +39,10 @@ def test_sales_cube_does_not_repeat_releases(rows):
     assert expands and not any("img#" in line for line in expands)
 
 
+def test_duplicate_rows_shuffles_each_row_once(rows):
+    assert "Join" not in plan(duplicate_rows(rows))
+
+
 def test_lossless_files_hold_a_bounded_number_of_records(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "LOSSLESS_RECORDS", 10)
     csv_files.write_csv(spark.range(0, 35, 1, 1), f"{scratch_dir}/out", lossless=True)
