@@ -66,7 +66,7 @@ def load_audit(raw: DataFrame) -> DataFrame:
       a later ``last_update``.
 
     Equal rows are counted before anything else, so that each is judged once.
-    The three parts are added up by file; no table is joined by file name.
+    Both parts are added up by file; no table is joined by file name.
     """
     rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("n"))
     judged = rows.select("source_file", "img", "landed_at", "last_update", "n", drop_reason(raw).isNotNull().alias("lacking"))
@@ -75,21 +75,21 @@ def load_audit(raw: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("lacking"), F.col("n")).otherwise(0)).alias("incomplete"),
     )
 
-    sighted = judged.groupBy("source_file", "img").agg(F.min("landed_at").alias("here"))
-    first = sighted.groupBy(F.col("img").alias("release")).agg(F.min("here").alias("anywhere"))
-    new = F.col("here") == F.col("anywhere")
-    releases = sighted.join(first, F.col("img").eqNullSafe(F.col("release"))).groupBy("source_file").agg(
-        F.count_if(new).alias("new_releases"), F.count_if(~new).alias("refreshed_releases")
+    # Shuffled by release once; all that follows up to the sums by file keeps to that.
+    moments = judged.repartition("img").groupBy("img", "landed_at").agg(
+        F.max("last_update").alias("newest"), F.collect_list(F.struct("source_file", "last_update", "n")).alias("landed")
+    )
+    known = max_before(moments, ["img"], "landed_at", F.col("newest"), "known")
+    dated = max_before(known, ["img"], "landed_at", F.col("landed_at"), "earlier")
+    seen = dated.select("img", "known", F.col("earlier").isNull().alias("first"), F.inline("landed"))
+    late = F.expr("known is not null and (last_update is null or last_update < known)")
+    sighted = seen.groupBy("source_file", "img").agg(F.max("first").alias("new"), F.sum(F.when(late, F.col("n"))).alias("late"))
+    releases = sighted.groupBy("source_file").agg(
+        F.count_if("new").alias("new_releases"), F.count_if(~F.col("new")).alias("refreshed_releases"), F.sum("late").alias("late_rows")
     )
-
-    moments = judged.groupBy("img", "landed_at").agg(F.max("last_update").alias("newest"))
-    known = max_before(moments, ["img"], "landed_at", F.col("newest"), "known").where("known is not null")
-    outdated = judged.alias("r").join(known.alias("k"), F.expr(
-        "r.img <=> k.img and r.landed_at = k.landed_at and (r.last_update is null or r.last_update < k.known)"
-    )).groupBy("r.source_file").agg(F.sum("n").alias("late_rows"))
 
     counts = ["rows", "repeats", "incomplete", "new_releases", "refreshed_releases", "late_rows"]
-    parts = total.unionByName(releases, allowMissingColumns=True).unionByName(outdated, allowMissingColumns=True)
+    parts = total.unionByName(releases, allowMissingColumns=True)
     return parts.groupBy("source_file").agg(F.min("first_landed").alias("first_landed"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))
 
 
