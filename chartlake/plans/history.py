@@ -124,7 +124,7 @@ def sales_between_updates(raw: DataFrame) -> DataFrame:
     known = raw.where("last_update is not null and total_sales is not null and not isnan(total_sales)")
     reading = F.max(F.struct("landed_at", "source_file", "total_sales")).alias("r")
     readings = known.groupBy("img", "last_update").agg(reading).select("img", "last_update", F.col("r.total_sales").alias("figure"))
-    paired = min_after(readings, ["img"], "last_update", F.struct("last_update", "figure"), "next", "year").where("next is not null")
+    paired = min_after(readings, ["img"], "last_update", F.struct("last_update", "figure"), "next").where("next is not null")
     sold = F.col("next.figure") - F.col("figure")
     days = F.datediff("next.last_update", "last_update")
     return paired.select(

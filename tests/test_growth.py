@@ -34,6 +34,11 @@ def test_files_with_different_headers_are_read_as_one_input(spark, scratch_dir,
     assert plan(read).count(" csv") == 1
 
 
+@pytest.mark.parametrize("job, most", [(history.figures_history, 2), (history.load_audit, 5), (history.monthly_best_sellers, 12)])
+def test_histories_shuffle_rows_a_few_times(rows, job, most):
+    assert plan(job(rows), "executedPlan").count("Exchange hashpartitioning") <= most
+
+
 def test_sales_cube_does_not_repeat_releases(rows):
     expands = [line for line in plan(market.sales_cube(prepare_sales(rows))).splitlines() if "Expand" in line]
     assert expands and not any("img#" in line for line in expands)
