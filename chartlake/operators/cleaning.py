@@ -126,12 +126,24 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*parts)
 
 
+_HASH_GROUPS = 1 << 22
+
+
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows occurring two or more times, with their number of copies.
 
     All columns form the key; null matches null and NaN matches NaN (Spark
-    normalizes floating keys). Copies are counted within each task first, then
-    every distinct row is shuffled once.
+    normalizes floating keys). Two phases, so the whole table is never
+    shuffled row by row: first a 64-bit hash per row is counted (8 bytes per
+    row cross the network, with partial counts per task); then only rows
+    whose hash repeats are grouped exactly on all columns. Repeated hashes are
+    folded into at most ``_HASH_GROUPS`` numbers, few enough to send to every task,
+    so that other rows stay where they are. A collision only adds a candidate,
+    which the exact grouping drops again.
     """
-    grouped = df.groupBy(*[as_col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(count_col))
+    hashed = df.withColumn("_h", _row_hash(df))
+    folded = F.pmod("_h", F.lit(_HASH_GROUPS)).alias("_h")
+    repeated = hashed.groupBy("_h").count().where(F.col("count") >= 2).select(folded).distinct()
+    candidates = hashed.withColumn("_h", folded).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
+    grouped = candidates.groupBy(*[as_col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(count_col))
     return grouped.where(F.col(count_col) >= 2)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 # Timestamp text with microseconds, so landed times survive a CSV round trip.
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Records in a file that one task has to read whole; about 60 MB of chart rows.
+# Records in a file that one task has to read whole; about 90 MB of chart rows.
 LOSSLESS_RECORDS = 400_000
 
 
