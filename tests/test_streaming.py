@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 import time
 
 from chartlake.operators.snapshot import latest_per_key
@@ -34,6 +35,31 @@ def test_ingest_restart_and_rewrites(spark, scratch_dir):
     assert {r.img for r in final.collect()} == {"/b/0.jpg", "/b/1.jpg", "/b/2.jpg", "/b/3.jpg", "/b/g.jpg"}
 
 
+def test_many_landed_files_are_listed_by_few_tasks(spark, scratch_dir):
+    cores = spark.sparkContext.defaultParallelism
+    files = 4 * cores + 60
+    for i in range(files):
+        land(f"{scratch_dir}/in", f"{i}.csv", f"img,title\n/b/{i}.jpg,T{i}\n", time.time() - 1000)
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, seen = spark.conf.get(key), []
+    ended = threading.Event()
+
+    def watch():
+        tracker = spark.sparkContext.statusTracker()
+        while not ended.wait(0.005):
+            seen.extend(info.numTasks for stage in tracker.getActiveStageIds() if (info := tracker.getStageInfo(stage)))
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        assert ingest_new_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt").count() == files
+    finally:
+        ended.set()
+        watcher.join()
+    assert seen and max(seen) <= 4 * cores
+    assert spark.conf.get(key) == before
+
+
 def chart_row(img, landed, last_update, total, year=2010, source="f.csv"):
     values = dict(
         img=img, title=f"T{img}", console="PC", genre="Action", publisher="P", developer="D",
