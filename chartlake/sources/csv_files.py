@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +46,33 @@ def _headers(lines: DataFrame) -> DataFrame:
     return first.select("file", F.regexp_replace("header", "^\\uFEFF", "").alias("header"))
 
 
+def _first_records(texts: DataFrame) -> DataFrame:
+    """``file, header`` of files read whole, where quoted names may hold line breaks."""
+    header = F.regexp_extract("value", '^\\uFEFF?\\s*((?:[^"\\r\\n]++|"[^"]*+")*+)', 1)
+    return texts.select(F.col("_metadata.file_path").alias("file"), header.alias("header")).where("header <> ''")
+
+
+def _with_names(headers: DataFrame, options: dict[str, object]) -> DataFrame:
+    """Add ``names``: a header's column names as Spark's CSV reader gives them, without surrounding spaces.
+
+    A column without a name is called by its place, and repeated names have their place added.
+    """
+    commas = F.length("header") - F.length(F.replace("header", F.lit(",")))
+    width = headers.agg(F.max(commas)).first()[0] + 2
+    # The mark after the last name tells empty names from missing ones.
+    mark = "\u0001"
+    parsed = F.from_csv(F.concat("header", F.lit("," + mark)), ", ".join(f"c{i} string" for i in range(width)), {k: str(v) for k, v in options.items() if k == "escape"})
+    found = headers.withColumn("parsed", parsed).withColumn("names", F.array(*(f"parsed.c{i}" for i in range(width)))).drop("parsed")
+    found = found.withColumn("names", F.slice("names", F.lit(1), F.greatest(F.array_position("names", mark).cast("int") - 1, F.lit(0))))
+
+    def called(name: Column, at: Column) -> Column:
+        same = F.filter("names", lambda other: F.lower(other) == F.lower(name))
+        full = F.when(name.isNull(), F.concat(F.lit("_c"), at)).when(F.size(same) > 1, F.concat(name, at)).otherwise(name)
+        return F.regexp_replace(full, "^\\s+|\\s+$", "")
+
+    return found.withColumn("names", F.transform("names", called))
+
+
 def _inferred_types(texts: DataFrame) -> list[str]:
     """The types that Spark infers for text columns from all their values; string where there are none."""
     kept = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -55,36 +81,35 @@ def _inferred_types(texts: DataFrame) -> list[str]:
     return types if len(types) == len(texts.columns) else ["string"] * len(texts.columns)
 
 
-def _union_of_headers(spark: SparkSession, options: dict[str, object], path: str | list[str], headers: DataFrame, kinds: list[Row]) -> DataFrame:
+def _union_of_headers(spark: SparkSession, options: dict[str, object], path: str | list[str], headers: DataFrame) -> DataFrame:
     """All files read at once as text by position, then each record's fields put under the names of its file's header.
 
-    ``kinds`` has a row for each distinct header, the most common one's first, with a
-    file that has it. Names are compared without case and surrounding spaces.
-    However many files there are, they are listed and read as one input; only the
-    files whose header is not the most common one are looked up by name.
+    The most common header's names come first. Names are compared without case and
+    surrounding spaces. However many files and headers there are, the files are listed
+    and read as one input, and the headers are parsed together; only the files whose
+    columns do not stand in the most common places are looked up by name.
     """
+    named = _with_names(headers, options)
+    kinds = named.groupBy("header").agg(F.count("*").alias("files"), F.first("names").alias("names"))
+    order = F.struct(-F.col("files"), "header", "at")
+    columns = (
+        kinds.select("files", "header", F.posexplode("names").alias("at", "name"))
+        .groupBy(F.lower("name").alias("key")).agg(F.min_by("name", order).alias("name"), F.min(order).alias("first"), F.max("at").alias("last"))
+        .orderBy("first").collect()
+    )
+    keys = F.transform("names", F.lower)
+    placed = named.select("file", F.array(*(F.array_position(keys, column["key"]).cast("int") - 1 for column in columns)).alias("places")).persist()
+    common = placed.groupBy("places").count().orderBy(F.desc("count"), "places").first()["places"]
+    headers.unpersist()
+    usual = F.array(*map(F.lit, common))
 
-    def names(kind: Row) -> list[str]:
-        found = spark.read.options(**{k: v for k, v in options.items() if k != "pathGlobFilter"}).csv(kind["example"]).columns
-        return [name.strip() for name in found]
-
-    with ThreadPoolExecutor(8) as pool:
-        named = list(pool.map(names, kinds))
-    spelled = {}
-    for name in (name for found in named for name in found):
-        spelled.setdefault(name.lower(), name)
-    places = [{name.lower(): i for i, name in reversed(list(enumerate(found)))} for found in named]
-
-    numbers = spark.createDataFrame([(kind["header"], i) for i, kind in enumerate(kinds) if i], "header string, kind int")
-    others = headers.join(F.broadcast(numbers), "header").select("file", "kind")
-    width = max(map(len, named))
+    width = max(column["last"] for column in columns) + 1
     fields = spark.read.options(**options).schema(", ".join(f"c{i} string" for i in range(width))).csv(path)
     fields = fields.select(F.array(*fields.columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
-    records = fields.join(F.broadcast(others), "file", "left").withColumn("kind", F.coalesce("kind", F.lit(0)))
-    place = {key: F.get(F.array(*(F.lit(at.get(key)).cast("int") for at in places)), F.col("kind")) for key in spelled}
-    texts = records.select(*(F.get("fields", place[key]).alias(f"t{i}") for i, key in enumerate(spelled)))
+    records = fields.join(F.broadcast(placed.where(F.col("places") != usual)), "file", "left").withColumn("places", F.coalesce("places", usual))
+    texts = records.select(*(F.get("fields", F.get("places", F.lit(i))).alias(f"t{i}") for i in range(len(columns))))
     types = _inferred_types(texts)
-    return texts.select(*(F.col(f"t{i}").cast(kind).alias(name) for i, (kind, name) in enumerate(zip(types, spelled.values()))))
+    return texts.select(*(F.col(f"t{i}").cast(kind).alias(column["name"]) for i, (kind, column) in enumerate(zip(types, columns))))
 
 
 def read_csv(
@@ -103,8 +128,8 @@ def read_csv(
 
     Without ``schema`` types are inferred over the whole input, and files may
     order, spell or choose their columns differently: each binds by its own
-    header, and a column that a file lacks is null in its rows. The headers of
-    such files stay cached, a short row for each file. With a schema,
+    header, and a column that a file lacks is null in its rows. The places of
+    such files' columns stay cached, a short row for each file. With a schema,
     every header is checked against it. A missing path raises
     ``FileNotFoundError`` either way.
     """
@@ -114,15 +139,12 @@ def read_csv(
     if schema is not None:
         reader = spark.read.options(**options, **names, enforceSchema=False).schema(schema)
         return guard_missing(lambda: reader.csv(path), shown)
-    lines = guard_missing(lambda: spark.read.options(**names).text(path), shown)
+    lines = guard_missing(lambda: spark.read.options(**names).text(path, wholetext=multiline), shown)
     # The names of the files stay in the JVM: there can be very many.
     if len(lines._jdf.inputFiles()) > 1:
-        headers = _headers(lines).persist()
-        # Characters that would be read as a pattern of paths are escaped.
-        example = F.regexp_replace(F.try_url_decode(F.regexp_replace(F.min("file"), "\\+", "%2B")), r"([\\\[\]{}*?])", r"\\$1")
-        kinds = headers.groupBy("header").agg(F.count("*").alias("files"), example.alias("example")).orderBy(F.desc("files"), "header").collect()
-        if len(kinds) > 1:
-            return _union_of_headers(spark, options | names, path, headers, kinds)
+        headers = (_first_records(lines) if multiline else _headers(lines)).persist()
+        if headers.select("header").distinct().limit(2).count() > 1:
+            return _union_of_headers(spark, options | names, path, headers)
         headers.unpersist()
     return spark.read.options(**options, **names, inferSchema=True).csv(path)
 

@@ -108,3 +108,36 @@ def test_many_files_of_one_header_beside_another(spark, scratch_dir):
     read = read_csv(spark, str(folder).replace("[", "\\[").replace("]", "\\]"))
     assert read.dtypes == [("n", "int"), ("v", "string")]
     assert sorted(map(tuple, read.collect())) == [(i, "1") for i in range(40)] + [(40, "2.50"), (41, "x")]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_reading_takes_as_many_jobs_for_many_headers(spark, scratch_dir, multiline):
+    # Invented files: each has a column of its own order, a name that repeats and one that is empty.
+    def jobs_of(n: int) -> int:
+        folder = Path(scratch_dir) / f"headers {n}"
+        folder.mkdir()
+        for i in range(n):
+            names = ["a", "b", "c", "d"]
+            names = names[i % 4 :] + names[: i % 4]
+            (folder / f"{i:03}.csv").write_text(",".join([*names, "x", "X", "", f"own{i % 3}"]) + "\n" + ",".join([*names, "1", "2", "3", str(i)]) + "\n")
+        spark.sparkContext.setJobGroup(f"headers {n}", "")
+        try:
+            read = read_csv(spark, str(folder), multiline=multiline)
+            assert sorted(read.columns) == ["X5", "_c6", "a", "b", "c", "d", *(f"own{i}" for i in range(min(n, 3))), "x4"]
+            assert read.select("a", "b", "c", "d", "x4", "X5", "_c6").distinct().collect() == [("a", "b", "c", "d", 1, 2, 3)]
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"headers {n}"))
+
+    assert jobs_of(24) <= jobs_of(3) + 2
+
+
+def test_multiline_names_may_hold_line_breaks(spark, scratch_dir):
+    folder = Path(scratch_dir) / "broken names"
+    folder.mkdir()
+    # Invented files.
+    (folder / "a.csv").write_text('"sold\nabroad",title\n1,One\n')
+    (folder / "b.csv").write_text('title,"sold\nabroad"\nTwo,2\n')
+    read = read_csv(spark, str(folder), multiline=True)
+    assert read.columns == ["sold\nabroad", "title"]
+    assert sorted(map(tuple, read.collect())) == [(1, "One"), (2, "Two")]
