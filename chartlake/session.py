@@ -86,6 +86,11 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """``df`` by at most a few tasks for each core, without a shuffle: for rows of very many small files."""
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def share_package(spark: SparkSession) -> None:
     """Send this package to the executors' Python workers, once for each Spark context.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from operator import itemgetter
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartlake.session import in_few_tasks
+
 # Timestamp text with microseconds, so landed times survive a CSV round trip.
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -76,8 +76,12 @@ def _with_names(headers: DataFrame, options: dict[str, object]) -> DataFrame:
 def _inferred_types(texts: DataFrame) -> list[str]:
     """The types that Spark infers for text columns from all their values; string where there are none."""
     kept = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records = texts.select(F.to_csv(F.struct("*"), kept)).rdd.map(itemgetter(0))
-    types = [kind for _, kind in texts.sparkSession.read.csv(records, escape='"', inferSchema=True).dtypes]
+    spark = texts.sparkSession
+    records = texts.select(F.to_csv(F.struct("*"), kept))
+    # Only Spark's Java reader takes a table of CSV records; they never pass through Python.
+    strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark._jsparkSession.read().option("escape", '"').option("inferSchema", "true")
+    types = [kind for _, kind in DataFrame(reader.csv(strings), spark).dtypes]
     return types if len(types) == len(texts.columns) else ["string"] * len(texts.columns)
 
 
@@ -142,7 +146,7 @@ def read_csv(
     lines = guard_missing(lambda: spark.read.options(**names).text(path, wholetext=multiline), shown)
     # The names of the files stay in the JVM: there can be very many.
     if len(lines._jdf.inputFiles()) > 1:
-        headers = (_first_records(lines) if multiline else _headers(lines)).persist()
+        headers = in_few_tasks(_first_records(lines) if multiline else _headers(lines)).persist()
         if headers.select("header").distinct().limit(2).count() > 1:
             return _union_of_headers(spark, options | names, path, headers)
         headers.unpersist()

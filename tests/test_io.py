@@ -141,3 +141,24 @@ def test_multiline_names_may_hold_line_breaks(spark, scratch_dir):
     read = read_csv(spark, str(folder), multiline=True)
     assert read.columns == ["sold\nabroad", "title"]
     assert sorted(map(tuple, read.collect())) == [(1, "One"), (2, "Two")]
+
+
+def test_headers_of_many_files_are_kept_by_few_tasks(spark, scratch_dir):
+    folder, few = Path(scratch_dir) / "many files", 4 * spark.sparkContext.defaultParallelism
+    folder.mkdir()
+    for i in range(few + 20):
+        (folder / f"{i}.csv").write_text("a,b\n1,x\n" if i % 2 else "b,a\nx,1\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4b")
+    spark.sparkContext.setJobGroup("many files", "")
+    try:
+        read = read_csv(spark, str(folder), multiline=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(size, before)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("many files") for stage in tracker.getJobInfo(job).stageIds}
+    # Only the types are inferred by as many tasks as there are files.
+    assert sum(tracker.getStageInfo(stage).numTasks > few for stage in stages if tracker.getStageInfo(stage)) <= 1
+    assert [tuple(row) for row in read.distinct().select("a", "b").collect()] == [(1, "x")]
