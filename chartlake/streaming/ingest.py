@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.schema import CHART_FIELDS
-from chartlake.session import few_listing_tasks
+from chartlake.session import few_listing_tasks, in_few_tasks
 from chartlake.sources.landing import ACCEPTED_GLOB, file_name_of, records_of_text
 from chartlake.streaming.chart_stream import read_output
 
@@ -64,7 +64,7 @@ def ingest_new_files(
     files = landed_file_stream(spark, folder, max_files_per_trigger)
     records = records_of_text(files, keep=["source_file"], fields=fields).select(*fields, "source_file")
     writer = (
-        records.writeStream.format("parquet")
+        in_few_tasks(records).writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

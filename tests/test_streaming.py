@@ -60,6 +60,20 @@ def test_many_landed_files_are_listed_by_few_tasks(spark, scratch_dir):
     assert spark.conf.get(key) == before
 
 
+def test_many_landed_files_are_written_by_few_tasks(spark, scratch_dir):
+    few = 4 * spark.sparkContext.defaultParallelism
+    for i in range(few + 20):
+        land(f"{scratch_dir}/in", f"{i}.csv", f"img,title\n/b/{i}.jpg,T{i}\n", time.time() - 1000)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16b")
+    try:
+        assert ingest_new_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt").count() == few + 20
+    finally:
+        spark.conf.set(size, before)
+    assert len([name for name in os.listdir(f"{scratch_dir}/out") if name.endswith(".parquet")]) <= few
+
+
 def chart_row(img, landed, last_update, total, year=2010, source="f.csv"):
     values = dict(
         img=img, title=f"T{img}", console="PC", genre="Action", publisher="P", developer="D",
