@@ -86,6 +86,25 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started inside keep their state in RocksDB, on the executors' disks, not in the JVM's memory."""
+    prefix = "spark.sql.streaming.stateStore."
+    settings = {
+        f"{prefix}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{prefix}rocksdb.changelogCheckpointing.enabled": "true",
+        f"{prefix}rocksdb.trackTotalNumberOfRows": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def in_few_tasks(df: DataFrame) -> DataFrame:
     """``df`` by at most a few tasks for each core, without a shuffle: for rows of very many small files."""
     return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)

@@ -167,6 +167,17 @@ def test_late_sightings_write_their_state_once_a_run(spark, scratch_dir):
     assert same_multiset(rows_of(late), brute_late([r for b in batches for r in b]))
 
 
+def test_rows_seen_are_remembered_on_disk(spark, scratch_dir):
+    folder, key = f"{scratch_dir}/rows", "spark.sql.streaming.stateStore.providerClass"
+    os.makedirs(folder)
+    stage(spark, folder, sightings())
+    before = spark.conf.get(key)
+    S.stream_distinct_rows(S.chart_row_stream(spark, folder, 2), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    kept = {name.rsplit(".", 1)[-1] for _, _, names in os.walk(f"{scratch_dir}/ckpt/state") for name in names if name[0] != "."}
+    assert "changelog" in kept and "delta" not in kept
+    assert spark.conf.get(key) == before
+
+
 def test_streams_over_an_empty_folder(spark, scratch_dir):
     folder = f"{scratch_dir}/nothing"
     os.makedirs(folder)
