@@ -18,6 +18,8 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 REMEMBERED_PIECES = 500_000
+#: Remembered words that came back with symbols after them, such as a comma; room that rare words can't take.
+REMEMBERED_MARKED = 250_000
 LONGEST_REMEMBERED = 64
 _SPACE_RUN = re.compile(r"\s\s")
 _SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -54,6 +56,7 @@ class TextEncoder(dict):
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._runs: dict[str, bytes] = {}
+        self._marked = 0
 
     def _ids(self, piece: str) -> bytes:
         return _packed(self._tokenizer.encode(piece, add_special_tokens=False).ids)
@@ -67,12 +70,17 @@ class TextEncoder(dict):
         word = piece.rstrip(_SYMBOLS)
         if word != piece and word and word[-1].isalnum():
             # Symbols after a letter or digit begin a match of their own.
-            return self[word] + self._symbols(piece[len(word) :])
+            known = word in self
+            ids = self[word] + self._symbols(piece[len(word) :])
+            if known and self._marked < REMEMBERED_MARKED and len(piece) <= LONGEST_REMEMBERED:
+                self[piece] = ids
+                self._marked += 1
+            return ids
         if piece.isalpha() and max(piece) < "\u0250":
             ids = self._word_ids(piece)
         else:
             ids = self._ids(piece if piece[:1] == "\n" else " " + piece)
-        if len(piece) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_PIECES:
+        if len(piece) <= LONGEST_REMEMBERED and len(self) - self._marked < REMEMBERED_PIECES:
             self[piece] = ids
         return ids
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chartlake.llm import byte_bpe, packing, wavelet
+from chartlake.llm import byte_bpe, packing, token_ids, wavelet
 from chartlake.llm.token_ids import encoder, read_vocabulary, vocabulary_path
 
 PATH = vocabulary_path("byte_bpe_50k.json")
@@ -32,6 +32,14 @@ def test_pieces_have_the_ids_of_the_whole(reference, text):
     assert np.frombuffer(found, "<u4").tolist() == reference(text)
 
 
+def test_known_words_with_symbols_are_remembered(reference, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_PIECES", 2)
+    text = "some word, word, word, other, other"
+    encode = token_ids.TextEncoder(read_vocabulary(PATH))
+    assert np.frombuffer(encode.encode(text), "<u4").tolist() == reference(text)
+    assert "word," in encode and len(encode) <= 4
+
+
 @settings(max_examples=800, deadline=None)
 @given(TEXTS, st.integers(1, 20))
 def test_long_texts_are_cut_at_safe_places_only(text, part):
