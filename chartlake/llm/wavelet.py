@@ -65,8 +65,8 @@ class WaveletMatrix:
         for level in reversed(range(levels)):
             bit = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(ids)
-            above[~bit] = ids[: self.zeros[level]]
-            above[bit] = ids[self.zeros[level] :] | ids.dtype.type(1 << (levels - 1 - level))
+            above[np.flatnonzero(~bit)] = ids[: self.zeros[level]]
+            above[np.flatnonzero(bit)] = ids[self.zeros[level] :] | ids.dtype.type(1 << (levels - 1 - level))
             ids = above
         return ids
 
@@ -153,7 +153,7 @@ def write_token_table(
     end = np.array([end_id], "<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(words).encode, TaskContext.get().partitionId()
+        encode, part = encoder(words).encode_all, TaskContext.get().partitionId()
         ids, sizes, tokens, held, start = [], [], [], 0, 0
 
         def shard() -> pa.RecordBatch:
@@ -163,8 +163,8 @@ def write_token_table(
 
         for batch in batches:
             id_type = batch.column(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encode(text.as_py()) + end
+            for doc_id, data in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                data += end
                 ids.append(doc_id)
                 sizes.append(len(data) // 4)
                 tokens.append(data)

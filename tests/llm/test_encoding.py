@@ -5,6 +5,8 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -40,6 +42,31 @@ def test_known_words_with_symbols_are_remembered(reference, monkeypatch):
     assert "word," in encode and len(encode) <= 4
 
 
+@settings(max_examples=800, deadline=None)
+@given(st.lists(st.none() | TEXTS, max_size=8), st.integers(1, 200))
+def test_columns_have_the_ids_of_each_text(reference, texts, part):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_ids, "PART_BYTES", part)
+        found = list(encoder(read_vocabulary(PATH)).encode_all(pa.array(texts, pa.string())))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [reference(text) for text in texts]
+
+
+def test_columns_encode_a_repeated_word_once(reference, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_PIECES", 0)
+    encode, seen = token_ids.TextEncoder(read_vocabulary(PATH)), []
+    word_ids = encode._word_ids
+    monkeypatch.setattr(encode, "_word_ids", lambda word, *before: seen.append(word) or word_ids(word, *before))
+    texts = ["a sesquipedalian word"] * 50
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode.encode_all(pa.array(texts))] == [reference(texts[0])] * 50
+    assert sorted(seen) == ["sesquipedalian", "word"]
+
+
+def test_both_patterns_know_the_same_spaces():
+    pairs = [chr(code) * 2 for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    found = pc.match_substring_regex(pa.array(pairs), token_ids._ARROW_SPACE_RUN).to_pylist()
+    assert found == [bool(token_ids._SPACE_RUN.search(pair)) for pair in pairs]
+
+
 @settings(max_examples=800, deadline=None)
 @given(TEXTS, st.integers(1, 20))
 def test_long_texts_are_cut_at_safe_places_only(text, part):
